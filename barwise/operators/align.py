@@ -185,6 +185,8 @@ def asof_join(
     values: Sequence[str] = ("value",),
     by: Sequence[str] = (),
     series: DataFrame | None = None,
+    lo: dt.date | str | None = None,
+    hi: dt.date | str | None = None,
 ) -> DataFrame:
     """Backward as-of join of observations onto dates, without tolerance.
 
@@ -195,14 +197,22 @@ def asof_join(
     Without ``series`` the result is ``dates`` left-joined (nulls before the
     first observation).  With ``series`` (a table of ``by`` keys) the result is
     one row per date and series, including series without observations.
+
+    ``lo`` and ``hi`` (inclusive) bound the dates; when either is not given it
+    is measured from ``dates`` with one small aggregation.
     """
     by, values = list(by), list(values)
-    bounds = _bounds(dates, date_col)
-    if bounds is None:
-        return dates.join(obs.select(*by, *values).limit(0), by, "left") if by else dates.select(
-            "*", *[F.lit(None).alias(v) for v in values]
-        )
-    lo, hi = bounds
+    if lo is None or hi is None:
+        bounds = _bounds(dates, date_col)
+        if bounds is None:
+            types = dict(obs.dtypes)
+            return dates.select(
+                "*", *[F.lit(None).cast(types[k]).alias(k) for k in (by if series is not None else [])],
+                *[F.lit(None).cast(types[v]).alias(v) for v in values],
+            )
+        lo = lo if lo is not None else bounds[0]
+        hi = hi if hi is not None else bounds[1]
+    lo, hi = _to_date(lo), _to_date(hi)
     order = Window.partitionBy(*[F.col(b) for b in by]).orderBy(F.col(obs_date_col))
     intervals = obs.select(
         *by,

@@ -132,11 +132,22 @@ def add_ewm(
             local.append((scale * F.coalesce(F.sum(term).over(frame), F.lit(0.0))).alias(f"__ewm{i}_{part}"))
     df = df.select("*", *local)
 
-    # Layer 2: add the previous block's carried sums and form each statistic.
+    # Layer 2: the previous block's final sums and the running count of values.
+    carried: list[Column] = []
+    for i, s in enumerate(specs):
+        carried.append(F.count(c(s.source)).over(running).alias(f"__ewm{i}_n"))
+        if s.decay <= 0.0:
+            continue
+        k = blocks[s]
+        for part in _parts(s):
+            end_of_block = F.when(row % k == k - 1, F.col(f"__ewm{i}_{part}"))
+            carried.append(F.last(end_of_block, True).over(before).alias(f"__ewm{i}_{part}_prev"))
+    df = df.select("*", *carried)
+
+    # Layer 3 (plain projection): full sums and the statistic at rows with a value.
     raw: list[Column] = []
     for i, s in enumerate(specs):
         x = c(s.source)
-        n_obs = F.count(x).over(running)
         if s.decay <= 0.0:
             # span 1: all weight on the current value.
             value = x if s.kind == "mean" else F.lit(None).cast("double")
@@ -147,7 +158,7 @@ def add_ewm(
 
             def total(part: str) -> Column:
                 decay = F.pow(F.lit(b * b if part == "q" else b), j + 1)
-                prev = F.last(F.when(j == k - 1, F.col(f"__ewm{i}_{part}")), True).over(before)
+                prev = F.col(f"__ewm{i}_{part}_prev")
                 return F.col(f"__ewm{i}_{part}") + F.coalesce(decay * prev, F.lit(0.0))
 
             s0, s1 = total("s0"), total("s1")
@@ -159,15 +170,16 @@ def add_ewm(
                 # A denominator lost in rounding (a lone value after a long gap)
                 # counts as zero, as in the floating-point recursion.
                 var = F.try_divide(s0 * s2 - s1 * s1, F.when(den > F.lit(_REL_EPS) * s0 * s0, den))
+                # Clamp rounding noise below zero; a NULL variance stays NULL.
                 value = F.sqrt(F.when(var < 0, F.lit(0.0)).otherwise(var))
         if s.scale != 1.0:
             value = value * F.lit(float(s.scale))
         if s.min_periods > 0:
-            value = F.when(n_obs >= s.min_periods, value)
+            value = F.when(F.col(f"__ewm{i}_n") >= s.min_periods, value)
         raw.append(F.when(x.isNotNull(), F.struct(value.alias("v"))).alias(f"__ewm{i}_raw"))
     df = df.select(*[c(n) for n in base_cols], _ROW, *raw)
 
-    # Layer 3: a null input row repeats the last computed value.
+    # Layer 4: a null input row repeats the last computed value.
     out = [
         F.last(F.col(f"__ewm{i}_raw"), True).over(running).getField("v").alias(s.name)
         for i, s in enumerate(specs)
@@ -175,6 +187,10 @@ def add_ewm(
     return df.select(*[c(n) for n in base_cols], *out)
 
 
+def _parts(s: Ewm) -> tuple[str, ...]:
+    return ("s0", "s1", "s2", "q") if s.kind == "std" else ("s0", "s1")
+
+
 def ewm_mean(source: str, span: float, name: str | None = None, min_periods: int = 0) -> Ewm:
     return Ewm(source, span, "mean", name or f"{source}_ewm_{span:g}", min_periods)
 

@@ -19,6 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwise.operators.rolling import Roll, add_rolling, corr, mean
 from barwise.functions.columns import (
     as_list,
     c,
@@ -121,7 +122,12 @@ def add_change_events(
 
 
 def rolling_full(agg: Column, of: Column, w: int, keys: Sequence[str], time_col: str) -> Column:
-    """Rolling aggregate over ``w`` rows, NULL unless all ``w`` inputs are non-null."""
+    """Rolling aggregate over a ``w``-row frame, NULL unless all ``w`` inputs are non-null.
+
+    The frame forms below re-aggregate each row's frame (cost rows times
+    window); jobs use :func:`barwise.operators.rolling.add_rolling`, and these
+    direct definitions serve as its reference.
+    """
     frame = trailing(keys, time_col, w)
     return F.when(F.count(of).over(frame) == w, agg.over(frame))
 
@@ -171,9 +177,7 @@ def add_moving_averages(
     require_columns(df, cols)
     if not windows:
         raise ValueError("windows must not be empty")
-    df = add_columns(
-        df, [rolling_mean(n, w, keys, time_col).alias(f"{n}_ma_{w}") for n in cols for w in windows]
-    )
+    df = add_rolling(df, [mean(n, w, f"{n}_ma_{w}") for n in cols for w in windows], keys, time_col)
     layer = [flag(c(n) > c(f"{n}_ma_{w}")).alias(f"{n}_above_ma_{w}") for n in cols for w in windows]
     if len(windows) >= 2:
         lo, hi = min(windows), max(windows)
@@ -181,24 +185,10 @@ def add_moving_averages(
     return add_columns(df, layer)
 
 
-def correlation_columns(
-    target: str,
-    features: Sequence[str],
-    windows: Sequence[int],
-    keys: Sequence[str],
-    time_col: str,
-) -> list[Column]:
+def correlation_specs(target: str, features: Sequence[str], windows: Sequence[int]) -> list[Roll]:
     """Target-to-feature correlations, then each unordered feature pair, in list order."""
-    out = [
-        rolling_corr(target, f, w, keys, time_col).alias(f"corr_{target}_{f}_{w}")
-        for f in features
-        for w in windows
-    ]
-    out += [
-        rolling_corr(a, b, w, keys, time_col).alias(f"corr_{a}_{b}_{w}")
-        for a, b in combinations(features, 2)
-        for w in windows
-    ]
+    out = [corr(target, f, w, f"corr_{target}_{f}_{w}") for f in features for w in windows]
+    out += [corr(a, b, w, f"corr_{a}_{b}_{w}") for a, b in combinations(features, 2) for w in windows]
     return out
 
 
@@ -220,7 +210,7 @@ def add_dynamic_corr(
     target = targets[0]
     require_columns(df, [target, *features])
     windows = [int(w) for w in as_list(windows)]
-    return add_columns(df, correlation_columns(target, features, windows, keys, time_col))
+    return add_rolling(df, correlation_specs(target, features, windows), keys, time_col)
 
 
 def rolling_quartiles(

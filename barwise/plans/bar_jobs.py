@@ -20,17 +20,12 @@ from barwise.functions.columns import flag, log_ratio, order_window
 from barwise.operators.align import assets_on_common_dates
 from barwise.operators.ewm import Ewm, add_ewm
 from barwise.operators.stats import adf_test
-from barwise.operators.windows import (
-    add_columns,
-    add_lags,
-    add_moving_averages,
-    rolling_corr,
-    rolling_mean,
-    rolling_quartiles,
-)
+from barwise.operators import rolling as R
+from barwise.operators.rolling import add_rolling
+from barwise.operators.windows import add_columns, add_lags, add_moving_averages, rolling_quartiles
 from barwise.plans import scenarios as S
 from barwise.plans.features import add_market_regimes, add_volume_features
-from barwise.plans.inputs import daily_bars, output_dir, raw, usable_daily
+from barwise.plans.inputs import daily_bars, output_dir, raw, refresh_bar_table, usable_daily
 from barwise.sources import bars as B
 
 log = logging.getLogger(__name__)
@@ -78,14 +73,12 @@ LOG_RETURNS_SQL = f"WITH {LOG_RETURNS_CTE} SELECT * FROM log_returns"
 
 def run_current_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the current daily bar table (partitioned by ticker) and read it back."""
-    path = output_dir(spark, base_dir, "current_bars_1d")
-    return B.refresh_current_bars(spark, raw(spark, base_dir, "bars_raw"), raw(spark, base_dir, "bar_fetches"), path, "1d")
+    return B.read_bar_table(spark, refresh_bar_table(spark, base_dir, "1d"))
 
 
 def run_current_weekly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the separate current weekly bar table and read it back."""
-    path = output_dir(spark, base_dir, "current_bars_1wk")
-    return B.refresh_current_bars(spark, raw(spark, base_dir, "bars_raw"), raw(spark, base_dir, "bar_fetches"), path, "1wk")
+    return B.read_bar_table(spark, refresh_bar_table(spark, base_dir, "1wk"))
 
 
 FIRST_WINS_SQL = f"""
@@ -256,7 +249,8 @@ r AS (
     FROM (SELECT *, lag(adj_close) OVER (PARTITION BY ticker ORDER BY date) AS prev FROM kept)
 ),
 m AS (
-    SELECT *, CASE WHEN count(log_return) OVER w = 22 THEN avg(log_return) OVER w END AS ma_22
+    SELECT *, CASE WHEN count(log_return) OVER w = 22 THEN CASE WHEN min(log_return) OVER w = max(log_return) OVER w
+                THEN log_return ELSE round(avg(log_return) OVER w, 12) END END AS ma_22
     FROM r WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 21 PRECEDING AND CURRENT ROW)
 )
 SELECT ticker, date, log_return, ma_22, CAST(log_return > ma_22 AS INTEGER) AS above_ma_22
@@ -269,7 +263,7 @@ def return_above_average(bars: DataFrame, window: int = 22, keys=KEYS, time_col:
     kept = bars.where(F.col("volume") > 0)
     rets = log_returns(kept, keys, time_col).drop("adj_close")
     ma = f"ma_{window}"
-    out = add_columns(rets, [rolling_mean("log_return", window, keys, time_col).alias(ma)])
+    out = add_rolling(rets, [R.mean("log_return", window, ma)], keys, time_col)
     out = add_columns(out, [flag(F.col("log_return") > F.col(ma)).alias(f"above_ma_{window}")])
     return out.where(F.col("log_return").isNotNull() & F.col(ma).isNotNull())
 
@@ -278,13 +272,14 @@ def run_return_above_average(spark: SparkSession, base_dir: str) -> DataFrame:
     return return_above_average(daily_bars(spark, base_dir))
 
 
+# Means of constant windows are the value itself; other means carry 12 decimals.
 MOVING_AVERAGES_SQL = f"""
 WITH {LOG_RETURNS_CTE},
 m AS (
     SELECT ticker, date, log_return,
-           CASE WHEN count(log_return) OVER w5 = 5 THEN avg(log_return) OVER w5 END AS ma5,
-           CASE WHEN count(log_return) OVER w22 = 22 THEN avg(log_return) OVER w22 END AS ma22,
-           CASE WHEN count(log_return) OVER w63 = 63 THEN avg(log_return) OVER w63 END AS ma63
+           CASE WHEN count(log_return) OVER w5 = 5 THEN CASE WHEN min(log_return) OVER w5 = max(log_return) OVER w5 THEN log_return ELSE round(avg(log_return) OVER w5, 12) END END AS ma5,
+           CASE WHEN count(log_return) OVER w22 = 22 THEN CASE WHEN min(log_return) OVER w22 = max(log_return) OVER w22 THEN log_return ELSE round(avg(log_return) OVER w22, 12) END END AS ma22,
+           CASE WHEN count(log_return) OVER w63 = 63 THEN CASE WHEN min(log_return) OVER w63 = max(log_return) OVER w63 THEN log_return ELSE round(avg(log_return) OVER w63, 12) END END AS ma63
     FROM log_returns
     WINDOW w5 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
            w22 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 21 PRECEDING AND CURRENT ROW),
@@ -399,9 +394,8 @@ def pairwise_correlations(bars: DataFrame, assets=tuple(S.MARKET_SERIES), window
         "date", *[log_ratio(F.col(n), F.lag(n, 1).over(w)).alias(f"r_{n}") for n in names.values()]
     )
     pairs = [(a, b) for i, a in enumerate(assets) for b in assets[i + 1:]]
-    corr = rets.select(
-        "date",
-        *[rolling_corr(f"r_{names[a]}", f"r_{names[b]}", window, [], "date").alias(f"c{k}") for k, (a, b) in enumerate(pairs)],
+    corr = add_rolling(
+        rets, [R.corr(f"r_{names[a]}", f"r_{names[b]}", window, f"c{k}") for k, (a, b) in enumerate(pairs)], [], "date"
     )
     long = corr.select(
         "date",

@@ -9,6 +9,7 @@ target side, which is then never shuffled for the join.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import posixpath
 from collections.abc import Mapping, Sequence
@@ -113,7 +114,9 @@ def indicators_by_date(
         return dates
     obs = indicator_observations(latest, indicators, start, end, daily_indicators)
     series = spark.createDataFrame([(code,) for code, _ in indicators], "code int")
-    grid = asof_join(dates, obs, "date", "obs_date", ["value"], by=["code"], series=series)
+    lo = start
+    hi = (dt.date.fromisoformat(end) - dt.timedelta(days=1)) if end is not None else None
+    grid = asof_join(dates, obs, "date", "obs_date", ["value"], by=["code"], series=series, lo=lo, hi=hi)
     names = names or {}
     aggs = [
         F.max(F.when(F.col("code") == code, F.col("value"))).alias(names.get(name, name))
@@ -143,9 +146,10 @@ def build_main_dataset(
     are dropped.  Raises ``ValueError`` when the target has no bars; a missing
     other ticker or indicator is reported and skipped.
     """
-    if not present_tickers(bars, [target], start, end):
+    present = present_tickers(bars, [target, *others], start, end)
+    if target not in present:
         raise ValueError(f"target {target!r} has no bars in range")
-    kept = present_tickers(bars, list(others), start, end) if others else []
+    kept = [t for t in others if t in present]
     for t in others:
         if t not in kept:
             log.warning("ticker %r has no bars; skipped", t)

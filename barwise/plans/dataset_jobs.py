@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import c, log_ratio, order_window
 from barwise.operators.align import align_on_common_dates
-from barwise.operators.stats import adf_columns, adf_display, bad_price_counts, keys_with_bad_prices, series_ranges
-from barwise.operators.windows import add_change_events, add_columns, add_lagged_diffs, add_lags, correlation_columns
+from barwise.operators.stats import adf_columns, adf_display, bad_price_counts, series_ranges
+from barwise.operators.windows import add_change_events, add_columns, add_lagged_diffs, add_lags, correlation_specs
+from barwise.operators.rolling import add_rolling
 from barwise.plans import scenarios as S
 from barwise.plans.bar_jobs import CURRENT_BARS_CTE
 from barwise.plans.dataset import build_main_dataset, build_panel_dataset, save_dataset
 from barwise.plans.features import add_vol_features, build_all_features
 from barwise.plans.indicator_jobs import LATEST_CTE
-from barwise.plans.inputs import daily_bars, latest_indicators, output_dir, raw
+from barwise.plans.inputs import daily_bars, latest_indicators, output_dir, raw, save_table, saved_table
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +98,13 @@ MAIN_DATASET_SQL = f"WITH {MAIN_DATASET_CTE} SELECT * FROM main_dataset"
 
 
 def main_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The aligned dataset of the market index (lazy, not saved)."""
+    """The saved aligned dataset of the market index (built on first use)."""
+    cols = ["date", *MAIN_COLUMNS]
+    return saved_table(spark, base_dir, S.MARKET_INDEX_NAME, lambda: build_market_dataset(spark, base_dir)).select(*cols)
+
+
+def build_market_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The aligned dataset of the market index, as a lazy plan."""
     return build_main_dataset(
         spark,
         daily_bars(spark, base_dir),
@@ -114,8 +121,8 @@ def main_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_main_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the aligned dataset, overwrite the copy saved under the target's name, read it."""
-    path = save_dataset(main_dataset(spark, base_dir), output_dir(spark, base_dir, "datasets"), S.MARKET_INDEX_NAME)
-    return spark.read.parquet(path)
+    path = save_table(spark, base_dir, S.MARKET_INDEX_NAME, build_market_dataset(spark, base_dir))
+    return spark.read.parquet(path).select("date", *MAIN_COLUMNS)
 
 
 SMOKE_DATASET_SQL = f"""
@@ -137,8 +144,8 @@ def run_smoke_dataset_2023(spark: SparkSession, base_dir: str) -> DataFrame:
         S.SMOKE_START,
         S.SMOKE_END,
     )
-    path = save_dataset(df, output_dir(spark, base_dir, "datasets"), "crude_2023")
-    return spark.read.parquet(path)
+    path = save_table(spark, base_dir, "crude", df)
+    return spark.read.parquet(path).select("date", "crude", "Volume", "mktx")
 
 
 SERIES_RANGES_SQL = f"""
@@ -271,8 +278,18 @@ def run_adf_display_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return adf_display(run_adf_report(spark, base_dir), ADF_SERIES)
 
 
+PANEL_COLUMNS = ["ticker", "date", "price", "volume", *PANEL_ASSETS, "vix", "selic", "cpi_index"]
+
+
 def panel_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Aligned dataset of every listed equity (lazy, not saved)."""
+    """The saved equity panel (built on first use), partitioned by ticker."""
+    return saved_table(
+        spark, base_dir, "equity_panel", lambda: build_equity_panel(spark, base_dir), ("ticker",)
+    ).select(*PANEL_COLUMNS)
+
+
+def build_equity_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Aligned dataset of every listed equity, as a lazy plan."""
     instruments = raw(spark, base_dir, "instruments")
     targets = instruments.where(F.col("asset_class") == "equity").select("ticker")
     return build_panel_dataset(
@@ -291,10 +308,8 @@ def panel_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_main_dataset_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the equity panel, overwrite it partitioned by ticker, read it back."""
-    path = save_dataset(panel_dataset(spark, base_dir), output_dir(spark, base_dir, "datasets"), "equity_panel", partition_by=["ticker"])
-    return spark.read.parquet(path).select(
-        "ticker", "date", "price", "volume", *PANEL_ASSETS, "vix", "selic", "cpi_index"
-    )
+    path = save_table(spark, base_dir, "equity_panel", build_equity_panel(spark, base_dir), ("ticker",))
+    return spark.read.parquet(path).select(*PANEL_COLUMNS)
 
 
 def _panel_returns(df: DataFrame) -> DataFrame:
@@ -306,7 +321,9 @@ def run_rolling_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per equity: return correlations with the four market returns and among them."""
     df = _panel_returns(panel_dataset(spark, base_dir))
     feats = [f"{a}_logreturns" for a in PANEL_ASSETS]
-    return df.select("ticker", TIME, *correlation_columns("log_return", feats, list(S.WINDOWS), ["ticker"], TIME))
+    specs = correlation_specs("log_return", feats, list(S.WINDOWS))
+    out = add_rolling(df, specs, ["ticker"], TIME)
+    return out.select("ticker", TIME, *[s.name for s in specs])
 
 
 def run_vol_features_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,6 +347,7 @@ def full_features(dataset: DataFrame) -> DataFrame:
         lags=list(S.FULL_LAGS),
         time_col=TIME,
         event_cols=["Selic"],
+        on_bad_prices="null",
     )
 
 
@@ -353,7 +371,7 @@ def run_features_medium_scenario(spark: SparkSession, base_dir: str) -> DataFram
     )
     return build_all_features(
         df, "mktx", ["glbx", "crude"], volume_col="Volume", vix_col="vix",
-        windows=list(S.WINDOWS), lags=list(S.MEDIUM_LAGS), time_col=TIME,
+        windows=list(S.WINDOWS), lags=list(S.MEDIUM_LAGS), time_col=TIME, on_bad_prices="null",
     )
 
 
@@ -370,22 +388,18 @@ def run_target_only_features(spark: SparkSession, base_dir: str) -> DataFrame:
         S.HISTORY_START,
         S.HISTORY_END,
     )
-    return build_all_features(df, "mktx", None, volume_col="Volume", windows=list(S.WINDOWS), time_col=TIME)
+    return build_all_features(
+        df, "mktx", None, volume_col="Volume", windows=list(S.WINDOWS), time_col=TIME, on_bad_prices="null"
+    )
 
 
 def run_all_features_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full feature matrix of every equity at once.
 
-    The price guard applies per equity: an equity with a null or zero price is
-    reported and left out, since it cannot have returns; the others are
-    unaffected.
+    Zero prices are reported and treated as missing, so only the rows whose
+    windows they touch are removed; other equities are unaffected.
     """
     panel = panel_dataset(spark, base_dir)
-    prices = ["price", *PANEL_ASSETS]
-    bad = keys_with_bad_prices(panel, prices, ["ticker"])
-    for r in bad.collect():
-        log.warning("equity %r has a null or zero price; left out of the feature matrix", r["ticker"])
-    panel = panel.join(bad, "ticker", "left_anti")
     return build_all_features(
         panel,
         "price",
@@ -398,7 +412,7 @@ def run_all_features_panel(spark: SparkSession, base_dir: str) -> DataFrame:
         keys=["ticker"],
         time_col=TIME,
         event_cols=["selic"],
-        check=False,
+        on_bad_prices="null",
     )
 
 
@@ -409,8 +423,7 @@ def run_eda_report(spark: SparkSession, base_dir: str) -> DataFrame:
     date, smallest and largest value, rows) and its stationarity test.
     """
     out = output_dir(spark, base_dir, "eda")
-    data_path = save_dataset(main_dataset(spark, base_dir), out, "dataset")
-    dataset = spark.read.parquet(data_path)
+    dataset = main_dataset(spark, base_dir)
     features = full_features(dataset)
     feat_path = save_dataset(features, out, "features")
     features = spark.read.parquet(feat_path)

@@ -30,7 +30,7 @@ from barwise.functions.columns import (
     running,
 )
 from barwise.operators.ewm import Ewm, add_ewm
-from barwise.operators.stats import check_prices
+from barwise.operators.stats import bad_price_counts, check_prices
 from barwise.operators.windows import (
     add_change_events,
     add_columns,
@@ -39,11 +39,10 @@ from barwise.operators.windows import (
     add_lags,
     add_log_returns,
     add_moving_averages,
-    rolling_corr,
     rolling_quartiles,
-    rolling_std,
-    rolling_sum,
 )
+from barwise.operators import rolling as R
+from barwise.operators.rolling import add_rolling
 
 log = logging.getLogger(__name__)
 
@@ -79,10 +78,10 @@ def add_volume_features(
     d = f"{v}_diff_1"
     df = add_columns(df, [(c(v) - F.lag(c(v), 1).over(order_window(keys, time_col))).alias(d)])
     df = add_ewm(df, [Ewm(v, w, "mean", f"{v}_ewm_{w}") for w in windows], keys, time_col)
-    layer = [(c(v) - c(f"{v}_ewm_{w}")).alias(f"{v}_buzz_{w}") for w in windows]
-    layer += [rolling_sum(d, w, keys, time_col).alias(f"{v}_momentum_{w}") for w in momentum_windows]
-    layer += [rolling_std(d, w, keys, time_col).alias(f"{v}_volatility_{w}") for w in windows]
-    df = add_columns(df, layer)
+    df = add_columns(df, [(c(v) - c(f"{v}_ewm_{w}")).alias(f"{v}_buzz_{w}") for w in windows])
+    rolls = [R.total(d, w, f"{v}_momentum_{w}") for w in momentum_windows]
+    rolls += [R.std(d, w, f"{v}_volatility_{w}") for w in windows]
+    df = add_rolling(df, rolls, keys, time_col)
     return add_columns(df, [flag(c(f"{v}_buzz_{max(windows)}") > F.log(F.lit(2.0))).alias("volume_spike")])
 
 
@@ -125,11 +124,11 @@ def add_vol_features(
         (c(f"{t}_vol_{w}") - c(f"{f}_vol_{w}")).alias(f"vol_spread_{t}_{f}_{w}") for f in feats for w in windows
     ]
     hi = max(windows)
-    layer += [
-        rolling_corr(f"{t}_vol_{hi}", f"{f}_vol_{hi}", hi, keys, time_col).alias(f"vol_corr_{t}_{f}_{hi}")
-        for f in feats
-    ]
-    layer += [
+    df = add_columns(df, layer)
+    df = add_rolling(
+        df, [R.corr(f"{t}_vol_{hi}", f"{f}_vol_{hi}", hi, f"vol_corr_{t}_{f}_{hi}") for f in feats], keys, time_col
+    )
+    layer = [
         rolling_quartiles(f"{a}_vol_{hi}", keys, time_col, QUARTILE_WINDOW, QUARTILE_MIN_COUNT).alias(f"__q_{a}")
         for a in assets
     ]
@@ -193,6 +192,19 @@ def add_diffs(
     return add_lagged_diffs(df, variables, lags, keys, time_col)
 
 
+def null_bad_prices(df: DataFrame, prices: Sequence[str]) -> DataFrame:
+    """Report bad price values (null, NaN, zero) per column and turn them into NULL."""
+    for row in bad_price_counts(df, prices).collect():
+        if not row["passes"]:
+            log.warning("price column %r holds %d null or zero values; treated as missing", row["series"], row["bad"])
+    return df.select(
+        *[
+            F.when(~(F.isnan(c(n)) | (c(n) == 0)), c(n)).alias(n) if n in set(prices) else c(n)
+            for n in df.columns
+        ]
+    )
+
+
 def build_all_features(
     df: DataFrame,
     target_price_col: str,
@@ -205,7 +217,7 @@ def build_all_features(
     keys: Sequence[str] = (),
     time_col: str = "Date",
     event_cols: Sequence[str] = ("selic",),
-    check: bool = True,
+    on_bad_prices: str = "raise",
 ) -> DataFrame:
     """Full feature matrix of an aligned dataset, warm-up rows removed.
 
@@ -216,6 +228,11 @@ def build_all_features(
     when a column named exactly ``vix_col`` exists), lagged differences of the
     indicators, change events of ``event_cols`` among them, and finally every
     row with a null anywhere is dropped.  ``time_col`` comes first.
+
+    A price column with a null, NaN or zero value stops the build with
+    ``ValueError`` (``on_bad_prices="raise"``).  With ``"null"`` such values are
+    logged and treated as missing, so the returns next to them are null and
+    the final filter removes the rows they affect; ``"ignore"`` skips the check.
     """
     exog = as_list(exog_price_cols)
     econ = as_list(econ_ind)
@@ -225,8 +242,12 @@ def build_all_features(
         raise ValueError(f"volume column {volume_col!r} is not a price and gets no return")
     prices = [target_price_col, *exog]
     require_columns(df, [time_col, *keys, *prices, *econ])
-    if check:
+    if on_bad_prices == "raise":
         check_prices(df, prices)
+    elif on_bad_prices == "null":
+        df = null_bad_prices(df, prices)
+    elif on_bad_prices != "ignore":
+        raise ValueError(f"unknown on_bad_prices {on_bad_prices!r}")
 
     ret_names = ["log_return", *[f"{p}_logreturns" for p in exog]]
     df = add_log_returns(df, prices, keys, time_col, names=ret_names)

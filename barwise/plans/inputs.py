@@ -8,10 +8,11 @@ to the columns and rows the job uses.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwise.sources.bars import current_bars, usable_bars
+from barwise.sources.bars import current_bars, read_bar_table, usable_bars, write_bar_table
 from barwise.sources.indicators import latest_indicator_values
 from barwise.sources.tables import read_table, shared_dir
 
@@ -20,13 +21,79 @@ def raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current daily bars (latest usable delivery per ticker and date)."""
-    return current_bars(raw(spark, base_dir, "bars_raw"), raw(spark, base_dir, "bar_fetches"), "1d")
+# Current bar tables refreshed in this application: (application, input, interval) -> path.
+_REFRESHED: dict[tuple[str, str, str], str] = {}
+
 
+def refresh_bar_table(spark: SparkSession, base_dir: str, interval: str = "1d") -> str:
+    """Rewrite the current bar table of ``base_dir`` (partitioned by ticker); return its path."""
+    path = output_dir(spark, base_dir, f"current_bars_{interval}")
+    bars = current_bars(raw(spark, base_dir, "bars_raw"), raw(spark, base_dir, "bar_fetches"), interval)
+    write_bar_table(bars, path)
+    _REFRESHED[(spark.sparkContext.applicationId, base_dir.rstrip("/"), interval)] = path
+    return path
 
-def weekly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_bars(raw(spark, base_dir, "bars_raw"), raw(spark, base_dir, "bar_fetches"), "1wk")
+
+def bar_table(spark: SparkSession, base_dir: str, interval: str = "1d") -> DataFrame:
+    """Current bars of one interval, read from the table written once per application.
+
+    Daily jobs read this materialised base table rather than re-resolving the
+    raw deliveries: filters on ticker prune partitions and only the needed
+    columns are read.  Without a shared folder the table is computed in-plan.
+    """
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), interval)
+    path = _REFRESHED.get(key)
+    if path is None:
+        try:
+            path = refresh_bar_table(spark, base_dir, interval)
+        except RuntimeError:
+            return current_bars(raw(spark, base_dir, "bars_raw"), raw(spark, base_dir, "bar_fetches"), interval)
+    return read_bar_table(spark, path)
+
+
+# Datasets saved in this application: (application, input, name) -> path.
+_SAVED: dict[tuple[str, str, str], str] = {}
+
+
+def save_table(
+    spark: SparkSession, base_dir: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()
+) -> str:
+    """Overwrite the dataset ``name`` derived from ``base_dir``; return its path."""
+    path = output_dir(spark, base_dir, "datasets", name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    _SAVED[(spark.sparkContext.applicationId, base_dir.rstrip("/"), name)] = path
+    return path
+
+
+def saved_table(
+    spark: SparkSession,
+    base_dir: str,
+    name: str,
+    build: Callable[[], DataFrame],
+    partition_by: tuple[str, ...] = (),
+) -> DataFrame:
+    """The saved dataset ``name``, built and written on first use in this application.
+
+    Later jobs read the written table, so the alignment is not recomputed
+    inside every feature plan.  Without a shared folder it is built in-plan.
+    """
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), name)
+    path = _SAVED.get(key)
+    if path is None:
+        try:
+            path = save_table(spark, base_dir, name, build(), partition_by)
+        except RuntimeError:
+            return build()
+    df = spark.read.parquet(path)
+    return df
+
+
+def daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current daily bars (latest usable delivery per ticker and date)."""
+    return bar_table(spark, base_dir, "1d")
 
 
 def usable_daily(spark: SparkSession, base_dir: str) -> DataFrame:
