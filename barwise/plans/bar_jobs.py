@@ -27,6 +27,7 @@ from barwise.plans import scenarios as S
 from barwise.plans.features import add_market_regimes, add_volume_features
 from barwise.plans.inputs import daily_bars, output_dir, raw, refresh_bar_table, usable_daily
 from barwise.sources import bars as B
+from barwise.sources.bar_files import ingest_bar_files, write_ingested
 
 log = logging.getLogger(__name__)
 
@@ -424,3 +425,61 @@ def adf_statistics(bars: DataFrame, keys=KEYS, time_col: str = TIME) -> DataFram
 
 def run_adf_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     return adf_statistics(daily_bars(spark, base_dir))
+
+
+INGEST_BAR_FILES_SQL = """
+WITH files AS (
+    SELECT path, list_transform(string_split(body, chr(10)), lambda x: rtrim(x, chr(13))) AS lines FROM bar_files
+),
+headed AS (
+    SELECT path, lines, string_split(lines[1], ',') AS header,
+           CASE WHEN starts_with(lines[1], 'Price') THEN 3 ELSE 1 END AS skip
+    FROM files
+),
+numbered AS (
+    SELECT path, header, skip, unnest(lines) AS line, unnest(generate_series(0, len(lines) - 1)) AS line_no
+    FROM headed
+),
+cells AS (
+    SELECT path, line_no, string_split(line, ',') AS cell, header
+    FROM numbered WHERE line_no >= skip AND length(trim(line)) > 0
+),
+texts AS (
+    SELECT path, line_no,
+           nullif(cell[CASE WHEN coalesce(list_position(header, 'Date'), 0) = 0 THEN 1
+                            ELSE list_position(header, 'Date') END], '') AS d,
+           nullif(cell[coalesce(list_position(header, 'Open'), 0)], '') AS o,
+           nullif(cell[coalesce(list_position(header, 'High'), 0)], '') AS h,
+           nullif(cell[coalesce(list_position(header, 'Low'), 0)], '') AS l,
+           nullif(cell[coalesce(list_position(header, 'Close'), 0)], '') AS c,
+           nullif(cell[coalesce(list_position(header, 'Adj Close'), 0)], '') AS a,
+           nullif(cell[coalesce(list_position(header, 'Volume'), 0)], '') AS v
+    FROM cells
+),
+typed AS (
+    SELECT path, line_no, TRY_CAST(d AS DATE) AS date,
+           TRY_CAST(o AS DOUBLE) AS open, TRY_CAST(h AS DOUBLE) AS high, TRY_CAST(l AS DOUBLE) AS low,
+           TRY_CAST(c AS DOUBLE) AS close, TRY_CAST(a AS DOUBLE) AS adj_close, TRY_CAST(v AS BIGINT) AS volume,
+           o, h, l, c, a, v
+    FROM texts
+),
+good AS (
+    SELECT * FROM typed
+    WHERE date IS NOT NULL AND (o IS NULL OR open IS NOT NULL) AND (h IS NULL OR high IS NOT NULL)
+      AND (l IS NULL OR low IS NOT NULL) AND (c IS NULL OR close IS NOT NULL)
+      AND (a IS NULL OR adj_close IS NOT NULL) AND (v IS NULL OR volume IS NOT NULL)
+)
+SELECT path, regexp_extract(path, '([^/]+)_[^_/]+_[^_/]+\\.csv$', 1) AS ticker, date,
+       open, high, low, close, adj_close, volume
+FROM (SELECT *, row_number() OVER (PARTITION BY path, date ORDER BY line_no DESC) AS rn FROM good)
+WHERE rn = 1
+"""
+
+
+def run_ingest_bar_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse the stored CSV files, write typed bars and quarantined lines, read the bars back."""
+    bars, quarantine = ingest_bar_files(raw(spark, base_dir, "bar_files"))
+    bars_path = output_dir(spark, base_dir, "ingested_bars")
+    write_ingested(bars, quarantine, bars_path, output_dir(spark, base_dir, "ingest_quarantine"))
+    out = spark.read.parquet(bars_path)
+    return out.select("path", F.col("ticker").cast("string"), "date", "open", "high", "low", "close", "adj_close", "volume")
