@@ -149,7 +149,9 @@ def add_rolling(df: DataFrame, specs: Sequence[Roll], keys: Sequence[str] = (),
             sxx = F.col(f"__r{i}_q") - F.col(e["q"])
             const_x = _constant(i, e.get("c"), s.window)
             var_x = (sxx - sx * sx / wn) / (wn - 1.0) if s.window > 1 else F.lit(None).cast("double")
-            if s.kind == "std":
+            if s.kind == "std" and s.window == 1:
+                value = F.lit(None).cast("double")  # a sample deviation needs two values
+            elif s.kind == "std":
                 dev = F.when(const_x, F.lit(0.0)).otherwise(F.sqrt(F.when(var_x < 0, F.lit(0.0)).otherwise(var_x)))
                 value = F.when(full, dev)
             else:
