@@ -111,3 +111,16 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     for cond in conds[1:]:
         keep = keep & cond
     return df.where(keep)
+
+
+def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition by the series keys into ``spark.sql.shuffle.partitions`` parts.
+
+    Window operators need exactly this clustering, so no exchange is added;
+    the explicit count only stops adaptive execution from merging a small but
+    compute-heavy window stage into one or two tasks.
+    """
+    if not keys:
+        return df
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *[c(k) for k in keys])

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import c, require_columns
+from barwise.functions.columns import c, require_columns, spread_by
 
 # MacKinnon (1994) approximate p-value of the constant-only ADF statistic
 # (one series): bounds, switch point and the small-p / large-p polynomials
@@ -182,7 +182,7 @@ def adf_test(
     singular series get nulls.
     """
     group = [*keys, series_col]
-    data = df.where(F.col(value_col).isNotNull() & ~F.isnan(value_col)).select(
+    data = spread_by(df, group).where(F.col(value_col).isNotNull() & ~F.isnan(value_col)).select(
         *[c(k) for k in group], c(time_col).alias("__t"), F.col(value_col).cast("double").alias("__y")
     )
     whole = Window.partitionBy(*[c(k) for k in group])

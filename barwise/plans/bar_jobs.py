@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.calendar import calendar_columns
-from barwise.functions.columns import flag, log_ratio, order_window
+from barwise.functions.columns import flag, log_ratio, order_window, spread_by
 from barwise.operators.align import assets_on_common_dates
 from barwise.operators.ewm import Ewm, add_ewm
 from barwise.operators.stats import adf_test
@@ -237,7 +237,7 @@ FROM log_returns WINDOW w AS (PARTITION BY ticker ORDER BY date)
 
 
 def run_lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    rets = log_returns(daily_bars(spark, base_dir)).drop("adj_close")
+    rets = log_returns(spread_by(daily_bars(spark, base_dir), KEYS)).drop("adj_close")
     return add_lags(rets, ["log_return"], list(S.DEFAULT_LAGS), KEYS, TIME)
 
 
@@ -296,7 +296,7 @@ FROM m
 
 
 def run_moving_averages(spark: SparkSession, base_dir: str) -> DataFrame:
-    rets = log_returns(daily_bars(spark, base_dir)).drop("adj_close")
+    rets = log_returns(spread_by(daily_bars(spark, base_dir), KEYS)).drop("adj_close")
     return add_moving_averages(rets, ["log_return"], list(S.WINDOWS), KEYS, TIME)
 
 
@@ -307,7 +307,7 @@ def volume_features(bars: DataFrame, keys=KEYS, time_col: str = TIME) -> DataFra
 
 
 def run_volume_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return volume_features(daily_bars(spark, base_dir))
+    return volume_features(spread_by(daily_bars(spark, base_dir), KEYS))
 
 
 CALENDAR_FEATURES_SQL = f"""
@@ -331,7 +331,7 @@ def ewm_volatility(rets: DataFrame, spans=S.WINDOWS, keys=KEYS, time_col: str =
 
 
 def run_ewm_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
-    rets = log_returns(daily_bars(spark, base_dir)).drop("adj_close")
+    rets = log_returns(spread_by(daily_bars(spark, base_dir), KEYS)).drop("adj_close")
     return ewm_volatility(rets)
 
 
@@ -353,7 +353,7 @@ def vol_quartile_regimes(rets: DataFrame, keys=KEYS, time_col: str = TIME) -> Da
 
 
 def run_vol_quartile_regimes(spark: SparkSession, base_dir: str) -> DataFrame:
-    rets = log_returns(daily_bars(spark, base_dir)).drop("adj_close")
+    rets = log_returns(spread_by(daily_bars(spark, base_dir), KEYS)).drop("adj_close")
     return vol_quartile_regimes(rets)
 
 

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import c, log_ratio, order_window
+from barwise.functions.columns import c, log_ratio, order_window, spread_by
 from barwise.operators.align import align_on_common_dates
 from barwise.operators.stats import adf_columns, adf_display, bad_price_counts, series_ranges
 from barwise.operators.windows import add_change_events, add_columns, add_lagged_diffs, add_lags, correlation_specs
@@ -314,7 +314,7 @@ def run_main_dataset_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _panel_returns(df: DataFrame) -> DataFrame:
     prices = {"price": "log_return", **{a: f"{a}_logreturns" for a in PANEL_ASSETS}}
-    return with_returns(df, prices, ["ticker"])
+    return with_returns(spread_by(df, ["ticker"]), prices, ["ticker"])
 
 
 def run_rolling_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -399,7 +399,7 @@ def run_all_features_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     Zero prices are reported and treated as missing, so only the rows whose
     windows they touch are removed; other equities are unaffected.
     """
-    panel = panel_dataset(spark, base_dir)
+    panel = spread_by(panel_dataset(spark, base_dir), ["ticker"])
     return build_all_features(
         panel,
         "price",
