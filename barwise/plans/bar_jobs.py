@@ -483,3 +483,43 @@ def run_ingest_bar_files(spark: SparkSession, base_dir: str) -> DataFrame:
     write_ingested(bars, quarantine, bars_path, output_dir(spark, base_dir, "ingest_quarantine"))
     out = spark.read.parquet(bars_path)
     return out.select("path", F.col("ticker").cast("string"), "date", "open", "high", "low", "close", "adj_close", "volume")
+
+
+PRICE_REVISIONS_SQL = f"""
+WITH {CURRENT_BARS_CTE},
+per_fetch AS (SELECT DISTINCT ticker, date, fetch_id, fetched_at, adj_close FROM usable)
+SELECT ticker, date, count(*) AS fetches,
+       arg_min_null(adj_close, (fetched_at, fetch_id)) AS first_adj_close,
+       arg_max_null(adj_close, (fetched_at, fetch_id)) AS last_adj_close,
+       CASE WHEN arg_min_null(adj_close, (fetched_at, fetch_id)) <> 0
+            THEN arg_max_null(adj_close, (fetched_at, fetch_id)) / arg_min_null(adj_close, (fetched_at, fetch_id)) END
+           AS revision_ratio
+FROM per_fetch GROUP BY ticker, date HAVING count(*) > 1
+"""
+
+
+def price_revisions(usable: DataFrame) -> DataFrame:
+    """Per (ticker, date) delivered by several fetches: first and last adjusted close and their ratio.
+
+    Later fetches carry dividends applied after earlier ones, so the ratio
+    audits how much adjusted history was revised.  One partial aggregation.
+    """
+    per = usable.select("ticker", "date", "fetch_id", "fetched_at", "adj_close")
+    key = F.struct("fetched_at", "fetch_id", "adj_close")
+    agg = per.groupBy("ticker", "date").agg(
+        F.count_distinct("fetch_id").alias("fetches"), F.min(key).alias("first"), F.max(key).alias("last")
+    )
+    return agg.where(F.col("fetches") > 1).select(
+        "ticker",
+        "date",
+        F.col("fetches").cast("bigint").alias("fetches"),
+        F.col("first.adj_close").alias("first_adj_close"),
+        F.col("last.adj_close").alias("last_adj_close"),
+        F.try_divide(F.col("last.adj_close"), F.when(F.col("first.adj_close") != 0, F.col("first.adj_close"))).alias(
+            "revision_ratio"
+        ),
+    )
+
+
+def run_price_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return price_revisions(usable_daily(spark, base_dir))
