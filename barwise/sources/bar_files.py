@@ -106,3 +106,40 @@ def write_ingested(bars: DataFrame, quarantine: DataFrame, bars_path: str, quara
     """Overwrite the typed bar table (by ticker) and the quarantine table."""
     bars.write.mode("overwrite").partitionBy("ticker").parquet(bars_path)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
+
+
+def read_bar_csv(spark, paths: str | list[str]) -> DataFrame:
+    """Read CSV bar files (one header line) from files or folders.
+
+    Columns are bound by header name, so their order does not matter and
+    extra columns are ignored; an explicit schema would bind by position.
+    The ticker comes from each file's name as stored
+    (``{ticker}_{start}_{end}.csv``).
+    """
+    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(paths)
+    present = set(raw.columns)
+    cols = [ticker_from_path(F.col("_metadata.file_path")).alias("ticker")]
+    for name, out in FIELDS:
+        text = F.col(f"`{name}`") if name in present else F.lit(None).cast("string")
+        if out == "date":
+            cols.append(F.try_to_date(text, "yyyy-MM-dd").alias("date"))
+        elif out == "volume":
+            cols.append(text.try_cast("bigint").alias("volume"))
+        else:
+            cols.append(text.try_cast("double").alias(out))
+    return raw.select(*cols).where(F.col("date").isNotNull())
+
+
+def flatten_bars(bars: DataFrame, ticker: str) -> DataFrame:
+    """Reduce a two-level ``(field, ticker)`` layout to plain field columns.
+
+    A column that is a struct keyed by ticker (``Adj Close.ABC``) becomes the
+    field alone (``Adj Close``); flat columns pass through unchanged.
+    """
+    cols = []
+    for field in bars.schema.fields:
+        if field.dataType.typeName() == "struct" and ticker in field.dataType.fieldNames():
+            cols.append(F.col(f"`{field.name}`").getField(ticker).alias(field.name))
+        else:
+            cols.append(F.col(f"`{field.name}`"))
+    return bars.select(*cols)

@@ -128,3 +128,22 @@ def test_ingest_csv_variants(spark):
     }
     bad = sorted((r["path"].split("/")[-1][:3], r["reason"]) for r in quarantine.collect())
     assert bad == [("AAA", "date"), ("BBB", "number")]
+
+
+def test_csv_round_trip(spark, scratch):
+    from barwise.plans.dataset import save_dataset
+    from barwise.sources.bar_files import flatten_bars, read_bar_csv
+
+    raw, fetches = sample(spark)
+    bars = current_bars(raw, fetches).where(F.col("ticker") == "ABC")
+    out = bars.select(
+        F.date_format("date", "yyyy-MM-dd").alias("Date"), F.col("adj_close").alias("Adj Close"),
+        F.col("close").alias("Close"), F.col("volume").alias("Volume"),
+    )
+    folder = save_dataset(out.coalesce(1), scratch, "ABC_2024-01-01_2024-02-01.csv", fmt="csv")
+    back = read_bar_csv(spark, folder)
+    got = {(r["date"].day, r["adj_close"], r["volume"]) for r in back.collect()}
+    want = {(r["date"].day, r["adj_close"], r["volume"]) for r in bars.collect()}
+    assert got == want
+    nested = spark.createDataFrame([((1.0, 2.0), 5)], "`Adj Close` struct<ABC: double, XYZ: double>, n int")
+    assert flatten_bars(nested, "XYZ").first()["Adj Close"] == 2.0
