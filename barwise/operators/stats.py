@@ -185,13 +185,14 @@ def adf_test(
     data = spread_by(df, group).where(F.col(value_col).isNotNull() & ~F.isnan(value_col)).select(
         *[c(k) for k in group], c(time_col).alias("__t"), F.col(value_col).cast("double").alias("__y")
     )
+    # The widest design needs the longest series: one grouped count, no sort.
+    top = data.groupBy(*[c(k) for k in group]).count().agg(F.max("count")).first()[0]
     whole = Window.partitionBy(*[c(k) for k in group])
     data = data.select(
         "*",
         F.count(F.lit(1)).over(whole).alias("__n"),
         (F.col("__y") - F.avg("__y").over(whole)).alias("__yc"),
     )
-    top = data.agg(F.max("__n")).first()[0]
     if top is None:
         top = 0
     lag_bound = max(adf_maxlag(int(top)), 0)

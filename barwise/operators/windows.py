@@ -126,7 +126,7 @@ def rolling_full(agg: Column, of: Column, w: int, keys: Sequence[str], time_col:
 
     The frame forms below re-aggregate each row's frame (cost rows times
     window); jobs use :func:`barwise.operators.rolling.add_rolling`, and these
-    direct definitions serve as its reference.
+    direct definitions are its brute-force check in the tests.
     """
     frame = trailing(keys, time_col, w)
     return F.when(F.count(of).over(frame) == w, agg.over(frame))

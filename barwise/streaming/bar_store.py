@@ -117,6 +117,6 @@ def start_bar_store(
     return writer.start()
 
 
-def rebuild_reference(bars_raw: DataFrame, bar_fetches: DataFrame) -> DataFrame:
+def batch_equivalent(bars_raw: DataFrame, bar_fetches: DataFrame) -> DataFrame:
     """Batch form of the same table, for comparison."""
     return resolve_bars(usable_bars(bars_raw, bar_fetches, "1d"), latest=True)

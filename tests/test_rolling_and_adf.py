@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import numpy as np
-import pandas as pd
 
 from barwise.operators import rolling as R
 from barwise.operators.rolling import add_rolling
