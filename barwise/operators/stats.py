@@ -1,9 +1,9 @@
 """Summaries and statistical tests over series: price guard, ranges, ADF test.
 
 The augmented Dickey-Fuller test runs as a Spark job.  Series are unpivoted
-to long form, lagged differences come from window functions, and the normal
-equations of every candidate lag order are accumulated with built-in sums
-grouped by series.  Rows that only the refit uses (the first ``maxlag``
+to long form and hash-partitioned by series, lagged differences come from
+window functions, and the normal equations of every candidate lag order are
+accumulated per Arrow batch with one matrix product (``mapInPandas``).  Rows that only the refit uses (the first ``maxlag``
 observations) are summed in their own small buckets, so each series reduces
 to at most ``maxlag + 1`` rows of cross-product sums.  Only that reduced
 table reaches Python, where a tiny linear system per lag order is solved and
@@ -211,22 +211,45 @@ def adf_test(
         "*",
         *[F.lag("__dy", i).over(whole.orderBy("__row")).alias(f"__z{i + 1}") for i in range(1, lag_bound + 1)],
     )
-    z = [F.lit(1.0)] + [F.col(f"__z{i}") for i in range(1, lag_bound + 2)] + [F.col("__dy")]
+    zcols = [f"__z{i}" for i in range(1, lag_bound + 2)] + ["__dy"]
     maxlag = _maxlag_col(F.col("__n"))
     bucket = F.when(F.col("__row") > maxlag, F.lit(-1)).otherwise(F.col("__row"))
-    sums = [F.sum(z[a] * z[b]) for a in range(size) for b in range(a, size)]
-    reduced = (
-        lagged.where(F.col("__row") >= 1)
-        .groupBy(*[c(k) for k in group], bucket.alias("bucket"))
-        .agg(F.first("__n").alias("n"), F.array(*[F.coalesce(s, F.lit(0.0)) for s in sums]).alias("sums"))
+    stage = lagged.where(F.col("__row") >= 1).select(
+        *[c(k).alias(f"__k{i}") for i, k in enumerate(group)], "__n", bucket.alias("bucket"), *zcols
     )
     key_fields = [f for f in df.schema.fields if f.name in group]
+    key_types = {f.name: f.dataType.simpleString() for f in key_fields}
+    knames = [f"__k{i}" for i in range(len(group))]
+    partial_schema = ", ".join(
+        [f"{k} {key_types[g]}" for k, g in zip(knames, group)] + ["bucket int", "n bigint", "sums array<double>"]
+    )
+    tri = np.triu_indices(size)
+
+    def partial_sums(batches):
+        # Cross products of [1, level, lagged differences, difference] per series and bucket.
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            z = np.column_stack([np.ones(len(pdf)), pdf[zcols].to_numpy(dtype=float)])
+            z = np.nan_to_num(z, nan=0.0)
+            out = []
+            for key, idx in pdf.groupby(knames + ["bucket"], sort=False).indices.items():
+                block = z[idx]
+                out.append((*key, int(pdf["__n"].iloc[idx[0]]), (block.T @ block)[tri].tolist()))
+            yield pd.DataFrame(out, columns=[*knames, "bucket", "n", "sums"])
+
+    reduced = stage.mapInPandas(partial_sums, partial_schema).select(
+        *[F.col(k).alias(g) for k, g in zip(knames, group)], "bucket", "n", "sums"
+    )
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
     schema = f"{key_ddl}, n bigint, used_lag int, statistic double, p_value double"
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         n = int(pdf["n"].iloc[0])
-        p, stat = _solve_series(list(pdf["sums"]), [int(b) for b in pdf["bucket"]], n, adf_maxlag(n), size)
+        merged = {}
+        for b, v in zip(pdf["bucket"], pdf["sums"]):
+            merged[int(b)] = merged.get(int(b), 0.0) + np.asarray(v, dtype=float)
+        p, stat = _solve_series(list(merged.values()), list(merged.keys()), n, adf_maxlag(n), size)
         row = {k: pdf[k].iloc[0] for k in group}
         row.update(n=n, used_lag=p, statistic=stat, p_value=None if stat is None else adf_pvalue(stat))
         return pd.DataFrame([row])
