@@ -22,7 +22,8 @@ from barwise.operators.ewm import Ewm, add_ewm
 from barwise.operators.stats import adf_test
 from barwise.operators import rolling as R
 from barwise.operators.rolling import add_rolling
-from barwise.operators.windows import add_columns, add_lags, add_moving_averages, rolling_quartiles
+from barwise.operators.quantiles import add_rolling_quantiles
+from barwise.operators.windows import add_columns, add_lags, add_moving_averages
 from barwise.plans import scenarios as S
 from barwise.plans.features import add_market_regimes, add_volume_features
 from barwise.plans.inputs import daily_bars, output_dir, raw, refresh_bar_table, usable_daily
@@ -340,15 +341,15 @@ def vol_quartile_regimes(rets: DataFrame, keys=KEYS, time_col: str = TIME) -> Da
     vol = ewm_volatility(rets, (63,), keys, time_col).select(
         *keys, time_col, F.col("log_return_vol_63").alias("vol_63")
     )
-    q = add_columns(vol, [rolling_quartiles("vol_63", keys, time_col).alias("__q")])
+    q = add_rolling_quantiles(vol, {"q25": ("vol_63", 0.25), "q75": ("vol_63", 0.75)}, keys, time_col)
     return q.select(
         *keys,
         time_col,
         "vol_63",
-        F.col("__q")[0].alias("q25"),
-        F.col("__q")[1].alias("q75"),
-        flag(F.col("vol_63") > F.col("__q")[1]).alias("high_vol_regime"),
-        flag(F.col("vol_63") < F.col("__q")[0]).alias("low_vol_regime"),
+        "q25",
+        "q75",
+        flag(F.col("vol_63") > F.col("q75")).alias("high_vol_regime"),
+        flag(F.col("vol_63") < F.col("q25")).alias("low_vol_regime"),
     )
 
 

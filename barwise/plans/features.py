@@ -39,9 +39,9 @@ from barwise.operators.windows import (
     add_lags,
     add_log_returns,
     add_moving_averages,
-    rolling_quartiles,
 )
 from barwise.operators import rolling as R
+from barwise.operators.quantiles import add_rolling_quantiles
 from barwise.operators.rolling import add_rolling
 
 log = logging.getLogger(__name__)
@@ -128,17 +128,17 @@ def add_vol_features(
     df = add_rolling(
         df, [R.corr(f"{t}_vol_{hi}", f"{f}_vol_{hi}", hi, f"vol_corr_{t}_{f}_{hi}") for f in feats], keys, time_col
     )
-    layer = [
-        rolling_quartiles(f"{a}_vol_{hi}", keys, time_col, QUARTILE_WINDOW, QUARTILE_MIN_COUNT).alias(f"__q_{a}")
-        for a in assets
-    ]
-    df = add_columns(df, layer)
+    quartiles = {}
+    for i, a in enumerate(assets):
+        quartiles[f"__q25_{i}"] = (f"{a}_vol_{hi}", 0.25)
+        quartiles[f"__q75_{i}"] = (f"{a}_vol_{hi}", 0.75)
+    df = add_rolling_quantiles(df, quartiles, keys, time_col, QUARTILE_WINDOW, QUARTILE_MIN_COUNT)
     regimes = []
-    for a in assets:
+    for i, a in enumerate(assets):
         vol = c(f"{a}_vol_{hi}")
-        regimes.append(flag(vol > F.col(f"__q_{a}")[1]).alias(f"{a}_high_vol_regime"))
-        regimes.append(flag(vol < F.col(f"__q_{a}")[0]).alias(f"{a}_low_vol_regime"))
-    return add_columns(df, regimes).drop(*[f"__q_{a}" for a in assets])
+        regimes.append(flag(vol > F.col(f"__q75_{i}")).alias(f"{a}_high_vol_regime"))
+        regimes.append(flag(vol < F.col(f"__q25_{i}")).alias(f"{a}_low_vol_regime"))
+    return add_columns(df, regimes).drop(*quartiles)
 
 
 def add_market_regimes(

@@ -110,3 +110,28 @@ def test_mackinnon_critical_levels():
     for t, p in ((-3.43, 0.0100), (-2.86, 0.0502), (-2.57, 0.0994)):
         assert abs(adf_pvalue(t) - p) < 5e-4
     assert adf_pvalue(3.0) == 1.0 and adf_pvalue(-20.0) == 0.0
+
+
+def test_streamed_quantiles_match_percentile_frames(spark):
+    from pyspark.sql import functions as F
+
+    from barwise.operators.quantiles import add_rolling_quantiles
+    from barwise.operators.windows import rolling_quartiles
+
+    df = panel(spark, n=700, keys=("a", "b", "c", "d"))
+    # Small Arrow batches so windows straddle batch edges.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        got = add_rolling_quantiles(df, {"q25": ("x", 0.25), "q75": ("x", 0.75)}, ["k"], "d", 50, 40)
+        got = got.orderBy("k", "d").toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = df.select("k", "d", rolling_quartiles("x", ["k"], "d", 50, 40).alias("q")).orderBy("k", "d").toPandas()
+    assert len(got) == len(want)
+    for i, name in ((0, "q25"), (1, "q75")):
+        e = np.array([np.nan if q is None else q[i] for q in want["q"]], dtype=float)
+        g = got[name].to_numpy(dtype=float)
+        assert np.array_equal(np.isnan(g), np.isnan(e)), name
+        assert np.nanmax(np.abs(g - e)) < 1e-12, name
+    single = add_rolling_quantiles(df.where(F.col("k") == "a"), {"q": ("x", 0.5)}, [], "d", 50, 40)
+    assert single.count() == 700
