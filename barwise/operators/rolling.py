@@ -28,10 +28,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from barwise.functions.columns import c, order_window, require_columns
+from barwise.functions.columns import require_columns
 
 # Decimal places a rolling mean is carried to (far below any feature's precision).
 MEAN_DECIMALS = 12
@@ -64,8 +63,21 @@ def corr(x: str, y: str, w: int, name: str) -> Roll:
     return Roll("corr", x, w, name, y)
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _over(keys: Sequence[str], time_col: str, frame: str = "") -> str:
+    part = f"PARTITION BY {', '.join(_q(k) for k in keys)} " if keys else ""
+    return f"OVER ({part}ORDER BY {_q(time_col)}{(' ' + frame) if frame else ''})"
+
+
 def add_rolling(df: DataFrame, specs: Sequence[Roll], keys: Sequence[str] = (), time_col: str = "Date") -> DataFrame:
-    """Append every rolling statistic in ``specs`` (trailing ``w`` rows, current included)."""
+    """Append every rolling statistic in ``specs`` (trailing ``w`` rows, current included).
+
+    Each layer is one ``selectExpr``: the expressions are handed to Spark as
+    SQL text, so building a plan with hundreds of statistics stays cheap.
+    """
     if not specs:
         return df
     for s in specs:
@@ -81,96 +93,98 @@ def add_rolling(df: DataFrame, specs: Sequence[Roll], keys: Sequence[str] = (),
     pidx = {p: i for i, p in enumerate(pairs)}
     need_sq = {s.x for s in specs if s.kind in ("std", "corr")} | {s.y for s in specs if s.kind == "corr"}
     need_chg = need_sq | {s.x for s in specs if s.kind == "mean"}
-
-    w = order_window(keys, time_col)
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    w = _over(keys, time_col)
+    run = _over(keys, time_col, "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
 
     # Layer 1: previous value of each column (for change counting).
-    df = df.select("*", *[F.lag(c(n), 1).over(w).alias(f"__r{idx[n]}_prev") for n in sources if n in need_chg])
+    df = df.selectExpr("*", *[f"lag({_q(n)}, 1) {w} AS __r{idx[n]}_prev" for n in sources if n in need_chg])
 
     # Layer 2: running sums.
-    sums: list[Column] = []
+    sums: list[str] = []
     for n in sources:
-        i, x = idx[n], c(n)
-        sums.append(F.count(x).over(run).alias(f"__r{i}_n"))
-        sums.append(F.coalesce(F.sum(x).over(run), F.lit(0.0)).alias(f"__r{i}_s"))
+        i, x = idx[n], _q(n)
+        sums.append(f"count({x}) {run} AS __r{i}_n")
+        sums.append(f"coalesce(sum({x}) {run}, 0D) AS __r{i}_s")
         if n in need_sq:
-            sums.append(F.coalesce(F.sum(x * x).over(run), F.lit(0.0)).alias(f"__r{i}_q"))
+            sums.append(f"coalesce(sum({x} * {x}) {run}, 0D) AS __r{i}_q")
         if n in need_chg:
-            changed = F.when(x != F.col(f"__r{i}_prev"), F.lit(1))
-            sums.append(F.count(changed).over(run).alias(f"__r{i}_c"))
+            sums.append(f"count(CASE WHEN {x} != __r{i}_prev THEN 1 END) {run} AS __r{i}_c")
     for (a, b), k in pidx.items():
-        both = c(a).isNotNull() & c(b).isNotNull()
-        sums.append(F.coalesce(F.sum(F.when(both, c(a) * c(b))).over(run), F.lit(0.0)).alias(f"__p{k}_s"))
-    df = df.select(*[c(n) for n in base], *sums)
+        qa, qb = _q(a), _q(b)
+        sums.append(
+            f"coalesce(sum(CASE WHEN {qa} IS NOT NULL AND {qb} IS NOT NULL THEN {qa} * {qb} END) {run}, 0D) AS __p{k}_s"
+        )
+    df = df.selectExpr(*[_q(n) for n in base], *sums)
 
     # Layer 3: the running sums as they stood w rows earlier (w - 1 for changes).
-    lags: dict[str, Column] = {}
+    lags: dict[str, str] = {}
 
-    def lagged(col: str, k: int, default) -> str:
+    def lagged(col: str, k: int, default: str) -> str:
         name = f"{col}_l{k}"
         if name not in lags:
-            lags[name] = F.coalesce(F.lag(F.col(col), k).over(w), F.lit(default)).alias(name)
+            lags[name] = f"coalesce(lag({col}, {k}) {w}, {default}) AS {name}"
         return name
 
     plan = []
     for s in specs:
         i = idx[s.x]
-        entry = {"n": lagged(f"__r{i}_n", s.window, 0), "s": lagged(f"__r{i}_s", s.window, 0.0)}
+        entry = {"n": lagged(f"__r{i}_n", s.window, "0"), "s": lagged(f"__r{i}_s", s.window, "0D")}
         if s.x in need_sq:
-            entry["q"] = lagged(f"__r{i}_q", s.window, 0.0)
+            entry["q"] = lagged(f"__r{i}_q", s.window, "0D")
         if s.x in need_chg:
-            entry["c"] = lagged(f"__r{i}_c", s.window - 1, 0) if s.window > 1 else None
+            entry["c"] = lagged(f"__r{i}_c", s.window - 1, "0") if s.window > 1 else None
         if s.kind == "corr":
             j, k = idx[s.y], pidx[(s.x, s.y)]
             entry.update(
-                yn=lagged(f"__r{j}_n", s.window, 0),
-                ys=lagged(f"__r{j}_s", s.window, 0.0),
-                yq=lagged(f"__r{j}_q", s.window, 0.0),
-                yc=lagged(f"__r{j}_c", s.window - 1, 0) if s.window > 1 else None,
-                xy=lagged(f"__p{k}_s", s.window, 0.0),
+                yn=lagged(f"__r{j}_n", s.window, "0"),
+                ys=lagged(f"__r{j}_s", s.window, "0D"),
+                yq=lagged(f"__r{j}_q", s.window, "0D"),
+                yc=lagged(f"__r{j}_c", s.window - 1, "0") if s.window > 1 else None,
+                xy=lagged(f"__p{k}_s", s.window, "0D"),
             )
         plan.append(entry)
-    df = df.select("*", *lags.values())
+    df = df.selectExpr("*", *lags.values())
 
     # Layer 4 (plain projection): the statistics.
-    out: list[Column] = []
+    out: list[str] = []
     for s, e in zip(specs, plan):
-        i, wn = idx[s.x], float(s.window)
-        cnt = F.col(f"__r{i}_n") - F.col(e["n"])
-        sx = F.col(f"__r{i}_s") - F.col(e["s"])
-        full = cnt == s.window
+        i, wn = idx[s.x], f"{float(s.window)!r}D"
+        full = f"(__r{i}_n - {e['n']}) = {s.window}"
+        sx = f"(__r{i}_s - {e['s']})"
         if s.kind == "mean":
             const_x = _constant(i, e.get("c"), s.window)
-            value = F.when(full, F.when(const_x, c(s.x)).otherwise(F.round(sx / wn, MEAN_DECIMALS)))
+            value = f"CASE WHEN {full} THEN CASE WHEN {const_x} THEN {_q(s.x)} ELSE round({sx} / {wn}, {MEAN_DECIMALS}) END END"
         elif s.kind == "sum":
-            value = F.when(full, sx)
+            value = f"CASE WHEN {full} THEN {sx} END"
+        elif s.window == 1:
+            value = "CAST(NULL AS DOUBLE)"  # a sample deviation or correlation needs two values
         else:
-            sxx = F.col(f"__r{i}_q") - F.col(e["q"])
+            sxx = f"(__r{i}_q - {e['q']})"
             const_x = _constant(i, e.get("c"), s.window)
-            var_x = (sxx - sx * sx / wn) / (wn - 1.0) if s.window > 1 else F.lit(None).cast("double")
-            if s.kind == "std" and s.window == 1:
-                value = F.lit(None).cast("double")  # a sample deviation needs two values
-            elif s.kind == "std":
-                dev = F.when(const_x, F.lit(0.0)).otherwise(F.sqrt(F.when(var_x < 0, F.lit(0.0)).otherwise(var_x)))
-                value = F.when(full, dev)
+            var_x = f"(({sxx} - {sx} * {sx} / {wn}) / ({wn} - 1D))"
+            if s.kind == "std":
+                dev = f"CASE WHEN {const_x} THEN 0D WHEN {var_x} < 0 THEN 0D ELSE sqrt({var_x}) END"
+                value = f"CASE WHEN {full} THEN {dev} END"
             else:
                 j = idx[s.y]
-                cnt_y = F.col(f"__r{j}_n") - F.col(e["yn"])
-                sy = F.col(f"__r{j}_s") - F.col(e["ys"])
-                syy = F.col(f"__r{j}_q") - F.col(e["yq"])
-                sxy = F.col(f"__p{pidx[(s.x, s.y)]}_s") - F.col(e["xy"])
+                full_y = f"(__r{j}_n - {e['yn']}) = {s.window}"
+                sy = f"(__r{j}_s - {e['ys']})"
+                syy = f"(__r{j}_q - {e['yq']})"
+                sxy = f"(__p{pidx[(s.x, s.y)]}_s - {e['xy']})"
                 const_y = _constant(j, e.get("yc"), s.window)
-                var_y = (syy - sy * sy / wn) / (wn - 1.0) if s.window > 1 else F.lit(None).cast("double")
-                cov = (sxy - sx * sy / wn) / (wn - 1.0) if s.window > 1 else F.lit(None).cast("double")
-                den = F.sqrt(F.when(var_x > 0, var_x)) * F.sqrt(F.when(var_y > 0, var_y))
-                value = F.when(full & (cnt_y == s.window) & ~const_x & ~const_y, F.try_divide(cov, den))
-        out.append(value.alias(s.name))
-    return df.select(*[c(n) for n in base], *out)
-
-
-def _constant(i: int, lag_col: str | None, window: int) -> Column:
+                var_y = f"(({syy} - {sy} * {sy} / {wn}) / ({wn} - 1D))"
+                cov = f"(({sxy} - {sx} * {sy} / {wn}) / ({wn} - 1D))"
+                den = f"(sqrt(CASE WHEN {var_x} > 0 THEN {var_x} END) * sqrt(CASE WHEN {var_y} > 0 THEN {var_y} END))"
+                value = (
+                    f"CASE WHEN {full} AND {full_y} AND NOT ({const_x}) AND NOT ({const_y}) "
+                    f"THEN try_divide({cov}, {den}) END"
+                )
+        out.append(f"{value} AS {_q(s.name)}")
+    return df.selectExpr(*[_q(n) for n in base], *out)
+
+
+def _constant(i: int, lag_col: str | None, window: int) -> str:
     """True when no value changed inside the window (a one-row window is constant)."""
     if window <= 1 or lag_col is None:
-        return F.lit(True)
-    return (F.col(f"__r{i}_c") - F.col(lag_col)) == 0
+        return "true"
+    return f"(__r{i}_c - {lag_col}) = 0"
