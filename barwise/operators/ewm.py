@@ -27,10 +27,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from barwise.functions.columns import c, order_window, require_columns
+from barwise.functions.columns import require_columns
 
 EPS_WEIGHT = 1e-16
 _ROW = "__ewm_row"
@@ -82,13 +81,26 @@ def _shared_blocks(specs: Sequence[Ewm]) -> dict[Ewm, int]:
     return chosen
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _d(value: float) -> str:
+    """A double literal."""
+    return f"{float(value)!r}D"
+
+
 def add_ewm(
     df: DataFrame,
     specs: Sequence[Ewm],
     keys: Sequence[str] = (),
     time_col: str = "Date",
 ) -> DataFrame:
-    """Append every exponentially weighted column in ``specs`` to ``df``."""
+    """Append every exponentially weighted column in ``specs`` to ``df``.
+
+    Each layer is one ``selectExpr`` of SQL text, so plans with many spans and
+    series stay cheap to build.
+    """
     if not specs:
         return df
     require_columns(df, sorted({s.source for s in specs}))
@@ -98,93 +110,83 @@ def add_ewm(
         if s.span < 1:
             raise ValueError("span must be at least 1")
     base_cols = df.columns
-    key_cols = [c(k) for k in keys]
-    series = order_window(keys, time_col)
-    df = df.select("*", (F.row_number().over(series) - 1).cast("long").alias(_ROW))
-    by_row = Window.partitionBy(*key_cols).orderBy(F.col(_ROW))
-    running = by_row.rowsBetween(Window.unboundedPreceding, 0)
-    before = by_row.rowsBetween(Window.unboundedPreceding, -1)
-
+    part = ", ".join(_q(k) for k in keys)
+    by = f"PARTITION BY {part} " if keys else ""
+    df = df.selectExpr("*", f"CAST(row_number() OVER ({by}ORDER BY {_q(time_col)}) - 1 AS BIGINT) AS {_ROW}")
+    running = f"OVER ({by}ORDER BY {_ROW} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    before = f"OVER ({by}ORDER BY {_ROW} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     blocks = _shared_blocks(specs)
-    row = F.col(_ROW)
 
     # Layer 1: block-local decayed sums.
-    local: list[Column] = []
+    local: list[str] = []
     for i, s in enumerate(specs):
-        x = c(s.source)
         if s.decay <= 0.0:
             continue
-        k = blocks[s]
-        j = row % k
-        frame = (
-            Window.partitionBy(*key_cols, F.floor(row / k))
-            .orderBy(row)
-            .rowsBetween(Window.unboundedPreceding, 0)
-        )
-        b = s.decay
-        inv = F.when(x.isNotNull(), F.pow(F.lit(b), -j))
-        terms = {"s0": inv, "s1": inv * x}
+        x, k, b = _q(s.source), blocks[s], s.decay
+        j = f"({_ROW} % {k})"
+        block_by = f"PARTITION BY {part + ', ' if keys else ''}{_ROW} div {k}"
+        frame = f"OVER ({block_by} ORDER BY {_ROW} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        inv = f"CASE WHEN {x} IS NOT NULL THEN power({_d(b)}, -{j}) END"
+        terms = {"s0": inv, "s1": f"({inv}) * {x}"}
         if s.kind == "std":
-            terms["s2"] = inv * x * x
-            terms["q"] = F.when(x.isNotNull(), F.pow(F.lit(b * b), -j))
-        for part, term in terms.items():
-            scale = F.pow(F.lit(b * b), j) if part == "q" else F.pow(F.lit(b), j)
-            local.append((scale * F.coalesce(F.sum(term).over(frame), F.lit(0.0))).alias(f"__ewm{i}_{part}"))
-    df = df.select("*", *local)
+            terms["s2"] = f"({inv}) * {x} * {x}"
+            terms["q"] = f"CASE WHEN {x} IS NOT NULL THEN power({_d(b * b)}, -{j}) END"
+        for name, term in terms.items():
+            scale = f"power({_d(b * b if name == 'q' else b)}, {j})"
+            local.append(f"{scale} * coalesce(sum({term}) {frame}, 0D) AS __ewm{i}_{name}")
+    df = df.selectExpr("*", *local)
 
     # Layer 2: the previous block's final sums and the running count of values.
-    carried: list[Column] = []
+    carried: list[str] = []
     for i, s in enumerate(specs):
-        carried.append(F.count(c(s.source)).over(running).alias(f"__ewm{i}_n"))
+        carried.append(f"count({_q(s.source)}) {running} AS __ewm{i}_n")
         if s.decay <= 0.0:
             continue
         k = blocks[s]
-        for part in _parts(s):
-            end_of_block = F.when(row % k == k - 1, F.col(f"__ewm{i}_{part}"))
-            carried.append(F.last(end_of_block, True).over(before).alias(f"__ewm{i}_{part}_prev"))
-    df = df.select("*", *carried)
-
-    # Layer 3 (plain projection): full sums and the statistic at rows with a value.
-    raw: list[Column] = []
+        for name in _parts(s):
+            carried.append(
+                f"last(CASE WHEN {_ROW} % {k} = {k - 1} THEN __ewm{i}_{name} END, true) {before} AS __ewm{i}_{name}_prev"
+            )
+    df = df.selectExpr("*", *carried)
+
+    # Layer 3 (plain projections): full sums, then the statistic at rows with a value.
+    totals: list[str] = []
     for i, s in enumerate(specs):
-        x = c(s.source)
+        if s.decay <= 0.0:
+            continue
+        k, b = blocks[s], s.decay
+        for name in _parts(s):
+            decay = f"power({_d(b * b if name == 'q' else b)}, ({_ROW} % {k}) + 1)"
+            totals.append(f"__ewm{i}_{name} + coalesce({decay} * __ewm{i}_{name}_prev, 0D) AS __ewm{i}_{name}_t")
+    df = df.selectExpr("*", *totals)
+    raw: list[str] = []
+    for i, s in enumerate(specs):
+        x = _q(s.source)
         if s.decay <= 0.0:
             # span 1: all weight on the current value.
-            value = x if s.kind == "mean" else F.lit(None).cast("double")
+            value = x if s.kind == "mean" else "CAST(NULL AS DOUBLE)"
         else:
-            k = blocks[s]
-            j = row % k
-            b = s.decay
-
-            def total(part: str) -> Column:
-                decay = F.pow(F.lit(b * b if part == "q" else b), j + 1)
-                prev = F.col(f"__ewm{i}_{part}_prev")
-                return F.col(f"__ewm{i}_{part}") + F.coalesce(decay * prev, F.lit(0.0))
-
-            s0, s1 = total("s0"), total("s1")
+            s0, s1 = f"__ewm{i}_s0_t", f"__ewm{i}_s1_t"
             if s.kind == "mean":
-                value = F.try_divide(s1, F.when(s0 > 0, s0))
+                value = f"try_divide({s1}, CASE WHEN {s0} > 0 THEN {s0} END)"
             else:
-                s2, q = total("s2"), total("q")
-                den = s0 * s0 - q
+                s2, q = f"__ewm{i}_s2_t", f"__ewm{i}_q_t"
+                den = f"({s0} * {s0} - {q})"
                 # A denominator lost in rounding (a lone value after a long gap)
                 # counts as zero, as in the floating-point recursion.
-                var = F.try_divide(s0 * s2 - s1 * s1, F.when(den > F.lit(_REL_EPS) * s0 * s0, den))
+                var = f"try_divide({s0} * {s2} - {s1} * {s1}, CASE WHEN {den} > {_d(_REL_EPS)} * {s0} * {s0} THEN {den} END)"
                 # Clamp rounding noise below zero; a NULL variance stays NULL.
-                value = F.sqrt(F.when(var < 0, F.lit(0.0)).otherwise(var))
+                value = f"sqrt(CASE WHEN {var} < 0 THEN 0D ELSE {var} END)"
         if s.scale != 1.0:
-            value = value * F.lit(float(s.scale))
+            value = f"({value}) * {_d(s.scale)}"
         if s.min_periods > 0:
-            value = F.when(F.col(f"__ewm{i}_n") >= s.min_periods, value)
-        raw.append(F.when(x.isNotNull(), F.struct(value.alias("v"))).alias(f"__ewm{i}_raw"))
-    df = df.select(*[c(n) for n in base_cols], _ROW, *raw)
+            value = f"CASE WHEN __ewm{i}_n >= {int(s.min_periods)} THEN {value} END"
+        raw.append(f"CASE WHEN {x} IS NOT NULL THEN named_struct('v', {value}) END AS __ewm{i}_raw")
+    df = df.selectExpr(*[_q(n) for n in base_cols], _ROW, *raw)
 
     # Layer 4: a null input row repeats the last computed value.
-    out = [
-        F.last(F.col(f"__ewm{i}_raw"), True).over(running).getField("v").alias(s.name)
-        for i, s in enumerate(specs)
-    ]
-    return df.select(*[c(n) for n in base_cols], *out)
+    out = [f"(last(__ewm{i}_raw, true) {running}).v AS {_q(s.name)}" for i, s in enumerate(specs)]
+    return df.selectExpr(*[_q(n) for n in base_cols], *out)
 
 
 def _parts(s: Ewm) -> tuple[str, ...]:
