@@ -101,16 +101,12 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     types = dict(df.dtypes)
     conds = []
     for name in names:
-        cond = c(name).isNotNull()
+        cond = f"{quote(name)} IS NOT NULL"
         if types[name] in ("double", "float"):
-            cond = cond & ~F.isnan(c(name))
+            cond += f" AND NOT isnan({quote(name)})"
         conds.append(cond)
-    if not conds:
-        return df
-    keep = conds[0]
-    for cond in conds[1:]:
-        keep = keep & cond
-    return df.where(keep)
+    # One SQL condition: a single call however many columns the matrix has.
+    return df.where(" AND ".join(conds)) if conds else df
 
 
 def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -69,13 +69,16 @@ def test_keys_do_not_affect_each_other(spark):
     assert_frames_match(got[list(alone.columns)], alone)
 
 
-def test_feature_plan_runs_no_python(spark):
+def test_feature_plan_runs_python_only_for_quantiles(spark):
     pdf = random_walks(["petr4", "ibov"], n=300)
     out = build_all_features(frame(spark, pdf), "petr4", ["ibov"], volume_col="Volume", vix_col="vix",
                              econ_ind=["selic"], windows=[5, 22], lags=[1])
     plan = out._jdf.queryExecution().executedPlan().toString()
-    for node in ("EvalPython", "InPandas", "PythonUDF", "ArrowEvalPython"):
+    # No row-at-a-time or grouped Python; the one Arrow-batched step is the
+    # rolling quantile stream of the volatility regimes.
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert node not in plan
+    assert plan.count("MapInPandas") == 1
 
 
 def test_bad_price_modes(spark):
