@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import c, drop_incomplete, normalize_ticker
+from barwise.functions.columns import c, drop_incomplete, normalize_ticker, spread_by
 from barwise.operators.align import (
     asof_join,
     assets_on_common_dates,
@@ -212,6 +212,8 @@ def build_panel_dataset(
 def save_dataset(df: DataFrame, out_dir: str, name: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
     """Overwrite the saved dataset ``{out_dir}/{name}`` (date first) and return its path."""
     path = posixpath.join(out_dir, name)
+    if partition_by:
+        df = spread_by(df, list(partition_by))
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwise.sources.bars import current_bars, read_bar_table, usable_bars, write_bar_table
 from barwise.sources.indicators import latest_indicator_values
+from barwise.functions.columns import spread_by
 from barwise.sources.tables import read_table, shared_dir
 
 
@@ -60,6 +61,8 @@ def save_table(
 ) -> str:
     """Overwrite the dataset ``name`` derived from ``base_dir``; return its path."""
     path = output_dir(spark, base_dir, "datasets", name)
+    if partition_by:
+        df = spread_by(df, list(partition_by))
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwise.functions.columns import spread_by
+
 # CSV header names of the bar fields and the typed column each fills.
 FIELDS = (
     ("Date", "date"),
@@ -104,7 +106,7 @@ def ingest_bar_files(bar_files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_ingested(bars: DataFrame, quarantine: DataFrame, bars_path: str, quarantine_path: str) -> None:
     """Overwrite the typed bar table (by ticker) and the quarantine table."""
-    bars.write.mode("overwrite").partitionBy("ticker").parquet(bars_path)
+    spread_by(bars, ["ticker"]).write.mode("overwrite").partitionBy("ticker").parquet(bars_path)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from barwise.functions.columns import normalize_ticker, null_if_nan
+from barwise.functions.columns import normalize_ticker, null_if_nan, spread_by
 
 PRICE_COLUMNS = ("open", "high", "low", "close", "adj_close")
 
@@ -112,7 +112,8 @@ def write_bar_table(bars: DataFrame, path: str) -> None:
     The content is a pure function of the input, so a rerun over the same
     input rewrites identical rows.
     """
-    bars.select(*BAR_COLUMNS).write.mode("overwrite").partitionBy("ticker").parquet(path)
+    clustered = spread_by(bars.select(*BAR_COLUMNS), ["ticker"])
+    clustered.write.mode("overwrite").partitionBy("ticker").parquet(path)
 
 
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
@@ -153,7 +154,7 @@ def append_first_wins(spark: SparkSession, bars: DataFrame, store_path: str) ->
     new_rows = first.select(*BAR_COLUMNS).checkpoint(eager=True)
     added = new_rows.count()
     if added:
-        new_rows.write.mode("append").partitionBy("ticker").parquet(store_path)
+        spread_by(new_rows, ["ticker"]).write.mode("append").partitionBy("ticker").parquet(store_path)
     return added
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
+from barwise.functions.columns import spread_by
 from barwise.sources.bars import BAR_COLUMNS, BAR_SCHEMA, resolve_bars, usable_bars
 
 RAW_BAR_SCHEMA = T.StructType(
@@ -80,7 +81,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, store_path: str) -> None
         stored = stored.where(F.col("ticker").isin(touched)).select(*STORE_COLUMNS)
         merged = _latest_with_time(stored.unionByName(candidates.select(*STORE_COLUMNS)))
     # Cut the lineage to the partitions being replaced before overwriting them.
-    merged = merged.select(*STORE_COLUMNS).checkpoint(eager=True)
+    merged = spread_by(merged.select(*STORE_COLUMNS), ["ticker"]).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
