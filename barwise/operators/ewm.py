@@ -113,8 +113,10 @@ def add_ewm(
     part = ", ".join(_q(k) for k in keys)
     by = f"PARTITION BY {part} " if keys else ""
     df = df.selectExpr("*", f"CAST(row_number() OVER ({by}ORDER BY {_q(time_col)}) - 1 AS BIGINT) AS {_ROW}")
-    running = f"OVER ({by}ORDER BY {_ROW} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-    before = f"OVER ({by}ORDER BY {_ROW} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    # Ordering by time (the order the row numbers follow) shares the sort of
+    # every other window on the series.
+    running = f"OVER ({by}ORDER BY {_q(time_col)} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    before = f"OVER ({by}ORDER BY {_q(time_col)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     blocks = _shared_blocks(specs)
 
     # Layer 1: block-local decayed sums.

@@ -330,7 +330,7 @@ def run_vol_features_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volatility block of every equity against the four market returns."""
     df = _panel_returns(panel_dataset(spark, base_dir))
     feats = [f"{a}_logreturns" for a in PANEL_ASSETS]
-    out = add_vol_features(df, "log_return", feats, list(S.WINDOWS), ["ticker"], TIME)
+    out = add_vol_features(df, "log_return", feats, list(S.WINDOWS), ["ticker"], TIME, clustered=True)
     return out.select("ticker", TIME, *out.columns[len(df.columns):])
 
 
@@ -399,7 +399,7 @@ def run_all_features_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     Zero prices are reported and treated as missing, so only the rows whose
     windows they touch are removed; other equities are unaffected.
     """
-    panel = spread_by(panel_dataset(spark, base_dir), ["ticker"])
+    panel = panel_dataset(spark, base_dir)
     return build_all_features(
         panel,
         "price",

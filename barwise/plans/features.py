@@ -28,6 +28,7 @@ from barwise.functions.columns import (
     order_window,
     require_columns,
     running,
+    spread_by,
 )
 from barwise.operators.ewm import Ewm, add_ewm
 from barwise.operators.stats import bad_price_counts, check_prices
@@ -93,6 +94,7 @@ def add_vol_features(
     keys: Sequence[str] = (),
     time_col: str = "Date",
     allow_no_features: bool = False,
+    clustered: bool = False,
 ) -> DataFrame:
     """Volatility block: EWM volatilities, short/long ratios, spreads, correlations, regimes.
 
@@ -132,7 +134,7 @@ def add_vol_features(
     for i, a in enumerate(assets):
         quartiles[f"__q25_{i}"] = (f"{a}_vol_{hi}", 0.25)
         quartiles[f"__q75_{i}"] = (f"{a}_vol_{hi}", 0.75)
-    df = add_rolling_quantiles(df, quartiles, keys, time_col, QUARTILE_WINDOW, QUARTILE_MIN_COUNT)
+    df = add_rolling_quantiles(df, quartiles, keys, time_col, QUARTILE_WINDOW, QUARTILE_MIN_COUNT, clustered)
     regimes = []
     for i, a in enumerate(assets):
         vol = c(f"{a}_vol_{hi}")
@@ -250,6 +252,8 @@ def build_all_features(
         raise ValueError(f"unknown on_bad_prices {on_bad_prices!r}")
 
     ret_names = ["log_return", *[f"{p}_logreturns" for p in exog]]
+    # One hash partitioning by the series keys serves every window below.
+    df = spread_by(df, list(keys))
     df = add_log_returns(df, prices, keys, time_col, names=ret_names)
     exog_rets = ret_names[1:]
 
@@ -259,12 +263,19 @@ def build_all_features(
         df = df.select(
             *[c(n) for n in df.columns if n != volume_col], F.log(c(volume_col)).alias("log_volume")
         )
+    # The volatility block needs only the returns: it runs first, while rows
+    # are narrow, and its columns take their usual place in the final order.
+    before_vol = list(df.columns)
+    df = add_vol_features(
+        df, "log_return", exog_rets, windows, keys, time_col, allow_no_features=True, clustered=True
+    )
+    vol_cols = [n for n in df.columns if n not in set(before_vol)]
     lag_cols = exog_rets + (["log_volume"] if has_volume else [])
     df = add_lags(df, lag_cols, lags, keys, time_col)
     df = add_temporal_features(df, time_col)
     if has_volume:
         df = add_volume_features(df, "log_volume", keys, time_col)
-    df = add_vol_features(df, "log_return", exog_rets, windows, keys, time_col, allow_no_features=True)
+    before_rest = list(df.columns)
     if exog_rets:
         df = add_dynamic_corr(df, "log_return", exog_rets, windows, keys, time_col)
     df = add_moving_averages(df, ["log_return", *exog_rets], windows, keys, time_col)
@@ -277,6 +288,10 @@ def build_all_features(
         events = [e for e in econ if e in set(event_cols)]
         if events:
             df = add_change_events(df, events, lags, keys, time_col)
+    early = [n for n in before_rest if n not in set(vol_cols)]
+    late = [n for n in df.columns if n not in set(before_rest)]
+    order = [*early, *vol_cols, *late]
+    df = df.select(*[c(n) for n in order])
     df = drop_incomplete(df)
     first = [*keys, time_col]
     return df.select(*[c(n) for n in first], *[c(n) for n in df.columns if n not in first])
