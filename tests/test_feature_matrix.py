@@ -90,3 +90,18 @@ def test_bad_price_modes(spark):
     out = build_all_features(df, "petr4", ["ibov"], volume_col="Volume", windows=[5, 22], lags=[1], on_bad_prices="null")
     dates = {r["Date"] for r in out.select("Date").collect()}
     assert pdf.loc[200, "Date"] not in dates and pdf.loc[399, "Date"] in dates
+
+
+def test_appending_rows_keeps_earlier_features(spark):
+    a = random_walks(["p", "m"], n=500, seed=9)
+    b = random_walks(["p", "m"], n=450, seed=10, start=dt.date(2016, 2, 1))
+    a["ticker"], b["ticker"] = "A", "B"
+    full = pd.concat([a, b])
+    cut = dt.date(2017, 3, 1)
+    kwargs = dict(volume_col="Volume", vix_col="vix", econ_ind=["selic"], windows=[5, 22, 63], lags=[1, 5],
+                  keys=["ticker"])
+    later = build_all_features(frame(spark, full), "p", ["m"], **kwargs).toPandas()
+    earlier = build_all_features(frame(spark, full[full["Date"] < cut]), "p", ["m"], **kwargs).toPandas()
+    kept = later[later["Date"] < cut].reset_index(drop=True)
+    assert len(earlier) > 0
+    assert_frames_match(kept[list(earlier.columns)], earlier)
