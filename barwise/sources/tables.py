@@ -8,10 +8,14 @@ checkpoint folder, which every executor can reach.
 
 from __future__ import annotations
 
+import logging
 import posixpath
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 RAW_TABLES = (
     "instruments",
     "bar_fetches",
@@ -40,6 +44,12 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         base = None
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: every task shares this machine's disk.
+        base = tempfile.mkdtemp(prefix="barwise-")
+        spark.sparkContext.setCheckpointDir(base)
+        log.warning("spark.checkpoint.dir is not set; using %s for this local session", base)
+        base = spark.sparkContext.getCheckpointDir() or base
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
