@@ -105,3 +105,31 @@ def test_appending_rows_keeps_earlier_features(spark):
     kept = later[later["Date"] < cut].reset_index(drop=True)
     assert len(earlier) > 0
     assert_frames_match(kept[list(earlier.columns)], earlier)
+
+
+def test_incremental_update_of_a_panel(spark, scratch):
+    import os
+
+    from barwise.plans.incremental import extend_features, lookback_rows
+
+    a = random_walks(["p", "m"], n=1900, seed=21)
+    b = random_walks(["p", "m"], n=1700, seed=22, start=dt.date(2016, 6, 1))
+    c = random_walks(["p", "m"], n=300, seed=23, start=dt.date(2020, 1, 1))
+    a["ticker"], b["ticker"], c["ticker"] = "A", "B", "C"
+    full = pd.concat([a, b, c])
+    cut = dt.date(2022, 6, 1)
+    kwargs = dict(volume_col="Volume", vix_col="vix", econ_ind=["selic"], windows=[5, 22, 63], lags=[1, 5],
+                  keys=["ticker"], time_col="Date")
+
+    def build(df):
+        return build_all_features(df, "p", ["m"], **kwargs)
+
+    path = os.path.join(scratch, "features")
+    lookback = lookback_rows([5, 22, 63], [1, 5])
+    # Series C arrives only with the update.
+    earlier = full[(full["Date"] < cut) & (full["ticker"] != "C")]
+    extend_features(spark, frame(spark, earlier), path, build, lookback, "Date", ["ticker"])
+    extend_features(spark, frame(spark, full), path, build, lookback, "Date", ["ticker"])
+    got = extend_features(spark, frame(spark, full), path, build, lookback, "Date", ["ticker"]).toPandas()
+    want = build(frame(spark, full)).toPandas()
+    assert_frames_match(got[list(want.columns)], want)
