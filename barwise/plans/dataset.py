@@ -160,11 +160,15 @@ def build_main_dataset(
     if others:
         market = assets_on_common_dates(bars, others, start, end)
         aligned = tgt.join(broadcast_if_calendar(market, start, end), "date", "inner")
+        # Indicators are attached on the market's dates (a superset of the
+        # aligned dates), so the target join is not computed a second time.
+        dates = market.select("date")
     else:
         aligned = tgt
+        dates = tgt.select("date")
     found = resolve_indicators(indicator_catalog, list(indicators))
     if found:
-        ind = indicators_by_date(spark, aligned.select("date"), latest, found, start, end, daily_indicators)
+        ind = indicators_by_date(spark, dates, latest, found, start, end, daily_indicators)
         aligned = aligned.join(broadcast_if_calendar(ind, start, end), "date", "left")
     cols = ["date", target_name, "Volume", *others.values(), *[n for _, n in found]]
     aligned = aligned.select(*[c(n) for n in cols])
