@@ -394,12 +394,16 @@ def run_target_only_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_all_features_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full feature matrix of every equity at once.
+    """Full feature matrix of every equity at once."""
+    return panel_features(panel_dataset(spark, base_dir))
+
+
+def panel_features(panel: DataFrame) -> DataFrame:
+    """Full feature matrix of an equity panel, one series per ticker.
 
     Zero prices are reported and treated as missing, so only the rows whose
     windows they touch are removed; other equities are unaffected.
     """
-    panel = panel_dataset(spark, base_dir)
     return build_all_features(
         panel,
         "price",
