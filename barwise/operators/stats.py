@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import c, require_columns, spread_by
+from barwise.functions.columns import c, quote, require_columns, spread_by
 
 # MacKinnon (1994) approximate p-value of the constant-only ADF statistic
 # (one series): bounds, switch point and the small-p / large-p polynomials
@@ -92,6 +92,63 @@ def series_ranges(df: DataFrame, series: Sequence[str], time_col: str = "date")
     )
 
 
+def _sql_text(value: str) -> str:
+    """A SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def warmup_report(df: DataFrame, time_col: str = "Date", keys: Sequence[str] = ()) -> DataFrame:
+    """Why rows fall out of a feature matrix: one row per series and feature column.
+
+    ``df`` is a matrix before incomplete rows are removed.  A value is missing
+    when it is NULL or (for floating columns) NaN, the rule of
+    ``drop_incomplete``.  Per series (``keys``) and feature column the report
+    gives its 1-based ``position`` among the feature columns, ``first_date``
+    (first time the column has a value), ``missing_rows``,
+    ``sole_missing_rows`` (rows in which it is the only missing column, so it
+    alone removes them), and the series' ``rows`` and ``kept_rows`` (rows
+    without any missing value).
+
+    One scan and one grouped aggregation: every partition reduces to one row
+    per series before the shuffle, so a hot series costs no more than a cold
+    one; only that small row per series is then unpivoted with ``stack``.
+    """
+    keys = list(keys)
+    require_columns(df, [time_col, *keys])
+    types = dict(df.dtypes)
+    feats = [n for n in df.columns if n not in {time_col, *keys}]
+    if not feats:
+        raise ValueError("the matrix has no feature columns")
+
+    def missing(name: str) -> str:
+        q = quote(name)
+        if types[name] in ("double", "float"):
+            return f"({q} IS NULL OR isnan({q}))"
+        return f"({q} IS NULL)"
+
+    flags = [f"CAST({missing(n)} AS INT) AS __m{i}" for i, n in enumerate(feats)]
+    marked = df.selectExpr(*[quote(k) for k in keys], f"{quote(time_col)} AS __t", *flags)
+    marked = marked.selectExpr("*", " + ".join(f"__m{i}" for i in range(len(feats))) + " AS __n")
+    aggs = [F.count(F.lit(1)).alias("rows"), F.sum((F.col("__n") == 0).cast("long")).alias("kept_rows")]
+    for i in range(len(feats)):
+        m = F.col(f"__m{i}")
+        aggs += [
+            F.min(F.when(m == 0, F.col("__t"))).alias(f"__f{i}"),
+            F.sum(m.cast("long")).alias(f"__s{i}"),
+            F.sum(((m == 1) & (F.col("__n") == 1)).cast("long")).alias(f"__o{i}"),
+        ]
+    per_series = marked.groupBy(*[c(k) for k in keys]).agg(*aggs)
+    triples = ", ".join(
+        f"{i + 1}, {_sql_text(n)}, __f{i}, __s{i}, __o{i}" for i, n in enumerate(feats)
+    )
+    return per_series.selectExpr(
+        *[quote(k) for k in keys],
+        f"stack({len(feats)}, {triples}) AS (position, feature, first_date, missing_rows, sole_missing_rows)",
+        "rows",
+        "kept_rows",
+    )
+
+
 def adf_maxlag(n: int) -> int:
     """Default lag bound: ``min(ceil(12 (n/100)^0.25), n div 2 - 2)``."""
     return min(math.ceil(12.0 * (n / 100.0) ** 0.25), n // 2 - 2)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import c, log_ratio, order_window, spread_by
 from barwise.operators.align import align_on_common_dates
-from barwise.operators.stats import adf_columns, adf_display, bad_price_counts, series_ranges
+from barwise.operators.stats import adf_columns, adf_display, bad_price_counts, series_ranges, warmup_report
 from barwise.operators.windows import add_change_events, add_columns, add_lagged_diffs, add_lags, correlation_specs
 from barwise.operators.rolling import add_rolling
 from barwise.plans import scenarios as S
@@ -334,7 +334,7 @@ def run_vol_features_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("ticker", TIME, *out.columns[len(df.columns):])
 
 
-def full_features(dataset: DataFrame) -> DataFrame:
+def full_features(dataset: DataFrame, drop_warmup: bool = True) -> DataFrame:
     """Full feature matrix of a market-index dataset (full scenario lags, VIX flags on)."""
     return build_all_features(
         dataset,
@@ -348,9 +348,19 @@ def full_features(dataset: DataFrame) -> DataFrame:
         time_col=TIME,
         event_cols=["Selic"],
         on_bad_prices="null",
+        drop_warmup=drop_warmup,
     )
 
 
+def run_feature_warmup_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warm-up of the market-index feature matrix, one row per feature column.
+
+    Where each column first has a value and how many rows it alone removes:
+    the explanation of how many leading rows the full matrix loses.
+    """
+    return warmup_report(full_features(main_dataset(spark, base_dir), drop_warmup=False), TIME)
+
+
 def run_all_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full feature matrix of the market index dataset."""
     return full_features(main_dataset(spark, base_dir))

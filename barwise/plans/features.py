@@ -220,6 +220,7 @@ def build_all_features(
     time_col: str = "Date",
     event_cols: Sequence[str] = ("selic",),
     on_bad_prices: str = "raise",
+    drop_warmup: bool = True,
 ) -> DataFrame:
     """Full feature matrix of an aligned dataset, warm-up rows removed.
 
@@ -235,6 +236,8 @@ def build_all_features(
     ``ValueError`` (``on_bad_prices="raise"``).  With ``"null"`` such values are
     logged and treated as missing, so the returns next to them are null and
     the final filter removes the rows they affect; ``"ignore"`` skips the check.
+    ``drop_warmup=False`` keeps the incomplete rows, for reporting what the
+    final filter would remove.
     """
     exog = as_list(exog_price_cols)
     econ = as_list(econ_ind)
@@ -292,6 +295,7 @@ def build_all_features(
     late = [n for n in df.columns if n not in set(before_rest)]
     order = [*early, *vol_cols, *late]
     df = df.select(*[c(n) for n in order])
-    df = drop_incomplete(df)
+    if drop_warmup:
+        df = drop_incomplete(df)
     first = [*keys, time_col]
     return df.select(*[c(n) for n in first], *[c(n) for n in df.columns if n not in first])
