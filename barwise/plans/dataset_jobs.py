@@ -326,6 +326,30 @@ def run_rolling_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("ticker", TIME, *[s.name for s in specs])
 
 
+PANEL_ADF_SERIES = ["log_return", *[f"{a}_logreturns" for a in PANEL_ASSETS], "vix", "log_volume", "selic"]
+
+
+def run_panel_adf_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stationarity report of every equity's main series: one row per ticker and series.
+
+    The per-equity form of the market-index report: the equity's return, the
+    four market returns, the volatility index, log volume and the policy rate
+    on that equity's aligned dates, its first row dropped.  Every series of
+    every equity is tested in one distributed job (see ``adf_test``).
+    """
+    df = _panel_returns(panel_dataset(spark, base_dir))
+    df = add_columns(
+        df,
+        [
+            F.log(F.col("volume")).alias("log_volume"),
+            F.row_number().over(order_window(["ticker"], TIME)).alias("__row"),
+        ],
+    )
+    df = df.where(F.col("__row") > 1).select("ticker", TIME, *PANEL_ADF_SERIES)
+    report = adf_columns(df, PANEL_ADF_SERIES, TIME, keys=["ticker"])
+    return report.select("ticker", "series", "n", "used_lag", "statistic", "p_value", "stationarity")
+
+
 def run_vol_features_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volatility block of every equity against the four market returns."""
     df = _panel_returns(panel_dataset(spark, base_dir))
