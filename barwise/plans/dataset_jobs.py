@@ -432,7 +432,7 @@ def run_all_features_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel_features(panel_dataset(spark, base_dir))
 
 
-def panel_features(panel: DataFrame) -> DataFrame:
+def panel_features(panel: DataFrame, drop_warmup: bool = True) -> DataFrame:
     """Full feature matrix of an equity panel, one series per ticker.
 
     Zero prices are reported and treated as missing, so only the rows whose
@@ -451,9 +451,19 @@ def panel_features(panel: DataFrame) -> DataFrame:
         time_col=TIME,
         event_cols=["selic"],
         on_bad_prices="null",
+        drop_warmup=drop_warmup,
     )
 
 
+def run_panel_warmup_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warm-up of every equity's feature matrix: one row per ticker and feature column.
+
+    Shows, per equity, which columns start late or lose rows to missing
+    prices, and how many rows each equity keeps.
+    """
+    return warmup_report(panel_features(panel_dataset(spark, base_dir), drop_warmup=False), TIME, ["ticker"])
+
+
 def run_eda_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exploratory run: save the dataset and feature matrix, then report each main series.
 
