@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import pandas as pd
 from pyspark.sql import types as T
 
 from barwise.operators.stats import warmup_report
+from barwise.plans import dataset_jobs
 from barwise.plans.features import build_all_features
 
 from test_feature_matrix import random_walks
@@ -103,3 +105,13 @@ def test_kept_rows_equal_the_matrix_rows(spark):
         assert row.missing_rows == len(local) - len(present)
         assert row.first_date == (present.min() if len(present) else None)
     assert isinstance(report["first_date"].iloc[0], (dt.date, pd.Timestamp))
+
+
+def test_panel_report_keeps_what_the_panel_matrix_keeps(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    report = dataset_jobs.run_panel_warmup_report(spark, base).toPandas()
+    matrix = dataset_jobs.run_all_features_panel(spark, base).groupBy("ticker").count().toPandas()
+    kept = report.groupby("ticker")["kept_rows"].first()
+    kept = kept[kept > 0]
+    assert kept.sort_index().to_dict() == matrix.set_index("ticker")["count"].sort_index().to_dict()
+    assert (report.groupby("ticker").size() == report["position"].max()).all()
