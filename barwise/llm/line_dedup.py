@@ -79,6 +79,13 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns], F.greatest(F.size("numbers"), F.lit(0)).alias("n_removed"))
 
 
+def documents_with_own_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated lines removed, without those of which only short lines are left by that."""
+    cleaned = without_repeated_lines(docs)
+    bare = (F.col("n_removed") > 0) & ~F.exists(F.split("text", "\n"), lambda line: F.length(F.trim(line)) >= MIN_CHARS)
+    return cleaned.where(~bare).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def run_deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its repeated lines removed."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")

@@ -41,7 +41,7 @@ BROADCAST_IDS = 1_000_000
 
 _WORDS = 4  # 64-bit words of each signature
 _SIGNATURES = [f"{kind}{i}" for kind in ("common", "whole") for i in range(_WORDS)]
-_DESCRIBED = "doc_id bigint, n_shingles bigint, set_id bigint, rare int, keys array<bigint>, " + ", ".join(f"{c} bigint" for c in _SIGNATURES)
+_DESCRIBED = "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint, rare int, keys array<bigint>, " + ", ".join(f"{c} bigint" for c in _SIGNATURES)
 
 
 def _most_differing(n: int, percent: int) -> int:
@@ -100,21 +100,21 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     frequent = np.packbits(counts > noise + max(FREQUENT, 6 * noise**0.5))
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
     k = _combination_size(percent)
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("rare", pa.int32()), ("keys", pa.list_(pa.int64())), *((c, pa.int64()) for c in _SIGNATURES)])
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("rare", pa.int32()), ("keys", pa.list_(pa.int64())), *((c, pa.int64()) for c in _SIGNATURES)])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_frequent = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
             rows: list[tuple] = []
-            for text in batch.column(1).to_pylist():
+            for text in batch.column(2).to_pylist():
                 whole = shingle_set(text, width)
                 common_part = is_frequent[(whole % np.uint64(CELLS)).astype(np.int64)]
                 rare, common = whole[~common_part], whole[common_part]
                 rows.append((len(whole), _set_id(whole), len(rare), _index_keys(rare, common, percent, k), *_signature(common), *_signature(whole)))
-            columns = list(zip(*rows, strict=True)) or [[]] * (len(schema) - 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, f.type) for c, f in zip(columns, list(schema)[1:], strict=True))], schema=schema)
+            columns = list(zip(*rows, strict=True)) or [[]] * (len(schema) - 2)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *(pa.array(c, f.type) for c, f in zip(columns, list(schema)[2:], strict=True))], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(describe, _DESCRIBED)
+    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), F.col("text").cast("string")).mapInArrow(describe, _DESCRIBED)
 
 
 def _set_id(shingles: np.ndarray) -> int | None:
@@ -161,17 +161,8 @@ def _may_link(a: str, b: str, difference: F.Column, percent: int) -> F.Column:
     return (100 + percent) * difference <= (100 - percent) * both
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents by links of at least ``percent`` % Jaccard similarity.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
-    Returns one row per input row: ``doc_id, n_shingles, component_id`` with
-    the smallest document id reachable by links.  Words lie between ASCII
-    white space, A-Z in lower case.  A text of fewer than ``width`` words is
-    one shingle; null, empty and wordless texts have none, link with nothing
-    and are their own component.  Repeated rows and ids each keep their row.
-    Shingles and sets are compared by 64-bit hashes.
-    """
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component, component_id`` of every row of ``docs``."""
     sets = saved(describe_sets(docs, width, percent), "shingle-sets")
     classes = sets.where("set_id is not null and size(keys) > 0").dropDuplicates(["set_id"])
     entries = classes.select("set_id", "rare", F.explode(F.arrays_zip(F.col("keys").alias("key"), F.expr("concat(array(0L), slice(keys, 1, size(keys) - 1))").alias("before"))).alias("e")).select("set_id", "rare", "e.key", "e.before")
@@ -207,8 +198,36 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     components = connected_components(links)
     nodes = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(components, F.col("set_id") == F.col("node"), "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     least_ids = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    placed = nodes.join(least_ids, "component").select("set_id", "component_id")
-    return sets.select("doc_id", "n_shingles", "set_id").join(placed, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    placed = nodes.join(least_ids, "component").select("set_id", "component", "component_id")
+    return sets.select("doc_id", "text_hash", "n_shingles", "set_id").join(placed, "set_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")).drop("set_id")
+
+
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents by links of at least ``percent`` % Jaccard similarity.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
+    Returns one row per input row: ``doc_id, n_shingles, component_id`` with
+    the smallest document id reachable by links.  Words lie between ASCII
+    white space, A-Z in lower case.  A text of fewer than ``width`` words is
+    one shingle; null, empty and wordless texts have none, link with nothing
+    and are their own component.  Repeated rows and ids each keep their row.
+    Shingles and sets are compared by 64-bit hashes.
+    """
+    return _grouped(docs, width, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of linked documents: that with the smallest id.
+
+    Texts without shingles form no groups; only repeats of such a row go.
+    Columns are as given.
+    """
+    groups = _grouped(docs, width, percent)
+    group = F.coalesce("component", F.xxhash64("doc_id", "text_hash"))
+    kept = groups.groupBy(group.alias("component")).agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select(F.col("k.doc_id").alias("_id"), F.col("k.text_hash").alias("_hash")).distinct()
+    rows = docs.withColumn("_text_hash", F.xxhash64("text"))
+    same = rows["doc_id"].eqNullSafe(kept["_id"]) & (rows["_text_hash"] == kept["_hash"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
 
 
 def run_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.llm.storage import saved
 from barwise.sources.tables import read_table
 
 WHITE = r"[\x20\x09-\x0D]"
@@ -104,6 +105,16 @@ def passes(version: str, failed_rules: str = "failed_rules") -> Column:
     return F.col(failed_rules).bitwiseAND(policy_mask(version)) == 0
 
 
+def accepted(docs: DataFrame, version: str) -> DataFrame:
+    """Rows of ``docs`` that pass a policy, columns as given.
+
+    The ledger is stored first: a filter on its bits would otherwise repeat
+    the measurements for every rule that reads them.
+    """
+    ledger = saved(rule_ledger(docs.withColumns({f"_own_{c}": F.col(f"`{c}`") for c in docs.columns})).select(*[F.col(f"`_own_{c}`").alias(c) for c in docs.columns], F.col("failed_rules").alias("_failed_rules")), "rule-ledger")
+    return ledger.where(passes(version, "_failed_rules")).drop("_failed_rules")
+
+
 def ablation(ledger: DataFrame, version: str) -> DataFrame:
     """What each rule of a policy removes: ``rule, n_failed, n_only`` (texts that no other rule removes).
 
