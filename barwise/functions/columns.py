@@ -73,7 +73,7 @@ def log_ratio(cur: Column, prev: Column) -> Column:
 
 def normalize_ticker(col: Column) -> Column:
     """Canonical ticker text: surrounding white space removed, upper-cased."""
-    return F.upper(F.trim(col))
+    return F.upper(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
 def order_window(keys: Sequence[str], time_col: str):

@@ -22,28 +22,11 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import c
 
-# Largest date range (in days) whose one-row-per-date tables are broadcast:
-# such a table holds at most this many rows whatever the data volume.
-MAX_BROADCAST_DAYS = 40_000
-
 
 def _to_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def broadcast_if_calendar(df: DataFrame, start: str | dt.date | None, end: str | dt.date | None) -> DataFrame:
-    """Broadcast a table that is unique per date inside ``[start, end)``.
-
-    Its row count is bounded by the number of days in the range, independent
-    of how many instruments or raw rows exist; beyond the limit (or without a
-    range) the join is left to the planner.
-    """
-    if start is None or end is None:
-        return df
-    days = (_to_date(end) - _to_date(start)).days
-    return F.broadcast(df) if 0 <= days <= MAX_BROADCAST_DAYS else df
-
-
 def in_range(col: str, start: str | None, end: str | None):
     cond = F.lit(True)
     if start is not None:
@@ -121,7 +104,7 @@ def align_on_common_dates(
     if not others:
         return tgt
     market = assets_on_common_dates(bars, others, start, end, date_col=date_col)
-    return tgt.join(broadcast_if_calendar(market, start, end), date_col, "inner")
+    return tgt.join(market, date_col, "inner")
 
 
 def month_end_resample(

@@ -179,6 +179,10 @@ def _solve_series(sums: list[np.ndarray], buckets: list[int], n: int, maxlag: in
         return m + np.triu(m, 1).T
 
     mats = {b: full(np.asarray(v, dtype=float)) for b, v in zip(buckets, sums)}
+    # A unit diagonal makes the rank test and the solve independent of the series' unit.
+    norm = np.sqrt(np.diag(sum(mats.values()))) if mats else np.ones(size)
+    norm[~(norm > 0)] = 1.0
+    mats = {b: m / np.outer(norm, norm) for b, m in mats.items()}
     y = size - 1
     m_obs = n - 1 - maxlag
     if maxlag < 0 or m_obs <= 0 or -1 not in mats:

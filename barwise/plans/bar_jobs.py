@@ -39,7 +39,7 @@ TIME = "date"
 def _current_bars_sql(interval: str) -> str:
     return f"""
 usable AS (
-    SELECT upper(trim(b.ticker)) AS ticker, b.date,
+    SELECT upper(trim(b.ticker, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS ticker, b.date,
            CASE WHEN isnan(b.open) THEN NULL ELSE b.open END AS open,
            CASE WHEN isnan(b.high) THEN NULL ELSE b.high END AS high,
            CASE WHEN isnan(b.low) THEN NULL ELSE b.low END AS low,
@@ -147,10 +147,10 @@ def run_scan_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 MISSING_TICKERS_SQL = f"""
 WITH {CURRENT_BARS_CTE},
-listed AS (SELECT DISTINCT upper(trim(ticker)) AS ticker FROM instruments),
+listed AS (SELECT DISTINCT upper(trim(ticker, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS ticker FROM instruments),
 missing AS (SELECT ticker FROM listed WHERE ticker NOT IN (SELECT ticker FROM current_bars)),
 hist AS (
-    SELECT upper(trim(ticker)) AS ticker, count(*) AS fetches,
+    SELECT upper(trim(ticker, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS ticker, count(*) AS fetches,
            arg_max(status, (fetched_at, fetch_id)) AS last_status
     FROM bar_fetches GROUP BY 1
 )

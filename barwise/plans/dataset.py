@@ -3,8 +3,7 @@
 :func:`build_main_dataset` is the single-target build; :func:`build_panel_dataset`
 builds the same thing for many targets at once.  In both, the table of other
 assets and indicators has one row per trading date of the range, so its size
-is bounded by the calendar and it is broadcast to the (possibly very large)
-target side, which is then never shuffled for the join.
+is bounded by the calendar and the planner can broadcast it to the target side.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from barwise.functions.columns import c, drop_incomplete, normalize_ticker, spre
 from barwise.operators.align import (
     asof_join,
     assets_on_common_dates,
-    broadcast_if_calendar,
     in_range,
     month_end_resample,
     target_rows,
@@ -159,7 +157,7 @@ def build_main_dataset(
     )
     if others:
         market = assets_on_common_dates(bars, others, start, end)
-        aligned = tgt.join(broadcast_if_calendar(market, start, end), "date", "inner")
+        aligned = tgt.join(market, "date", "inner")
         # Indicators are attached on the market's dates (a superset of the
         # aligned dates), so the target join is not computed a second time.
         dates = market.select("date")
@@ -169,7 +167,7 @@ def build_main_dataset(
     found = resolve_indicators(indicator_catalog, list(indicators))
     if found:
         ind = indicators_by_date(spark, dates, latest, found, start, end, daily_indicators)
-        aligned = aligned.join(broadcast_if_calendar(ind, start, end), "date", "left")
+        aligned = aligned.join(ind, "date", "left")
     cols = ["date", target_name, "Volume", *others.values(), *[n for _, n in found]]
     aligned = aligned.select(*[c(n) for n in cols])
     return drop_incomplete(aligned) if drop_nulls else aligned
@@ -191,12 +189,14 @@ def build_panel_dataset(
     """Aligned dataset of every target at once: ``ticker, date, price, volume``, others, indicators.
 
     ``targets`` is a one-column table of tickers.  The market side (other
-    assets on common dates plus as-of indicators) is built once per date and
-    broadcast under its calendar bound; each target's rows depend only on its
+    assets on common dates plus as-of indicators) is built once per date; each target's rows depend only on its
     own bars and that shared table.
     """
     kept = present_tickers(bars, list(others), start, end)
-    others = {t: others[t] for t in kept}
+    for t in others:
+        if t not in kept:
+            log.warning("ticker %r has no bars; skipped", t)
+    others = {t: name for t, name in others.items() if t in kept}
     found = resolve_indicators(indicator_catalog, list(indicators))
     names = dict(indicator_names or {})
     market = assets_on_common_dates(bars, others, start, end)
@@ -208,7 +208,7 @@ def build_panel_dataset(
     )
     panel = tgt.select(
         "ticker", "date", F.col("adj_close").alias("price"), "volume"
-    ).join(broadcast_if_calendar(market, start, end), "date", "inner")
+    ).join(market, "date", "inner")
     cols = ["ticker", "date", "price", "volume", *others.values(), *[names.get(n, n) for _, n in found]]
     return drop_incomplete(panel.select(*[c(n) for n in cols]))
 

@@ -97,10 +97,15 @@ main_dataset AS (SELECT * FROM with_cpi WHERE {_not_null(['date', *MAIN_COLUMNS]
 MAIN_DATASET_SQL = f"WITH {MAIN_DATASET_CTE} SELECT * FROM main_dataset"
 
 
+def existing(df: DataFrame, names: list[str]) -> list[str]:
+    """Those of ``names`` that ``df`` has: a skipped asset or indicator has no column."""
+    return [n for n in names if n in df.columns]
+
+
 def main_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """The saved aligned dataset of the market index (built on first use)."""
-    cols = ["date", *MAIN_COLUMNS]
-    return saved_table(spark, base_dir, S.MARKET_INDEX_NAME, lambda: build_market_dataset(spark, base_dir)).select(*cols)
+    df = saved_table(spark, base_dir, S.MARKET_INDEX_NAME, lambda: build_market_dataset(spark, base_dir))
+    return df.select("date", *existing(df, MAIN_COLUMNS))
 
 
 def build_market_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,7 +127,8 @@ def build_market_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_main_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the aligned dataset, overwrite the copy saved under the target's name, read it."""
     path = save_table(spark, base_dir, S.MARKET_INDEX_NAME, build_market_dataset(spark, base_dir))
-    return spark.read.parquet(path).select("date", *MAIN_COLUMNS)
+    df = spark.read.parquet(path)
+    return df.select("date", *existing(df, MAIN_COLUMNS))
 
 
 SMOKE_DATASET_SQL = f"""
@@ -162,7 +168,8 @@ FROM long GROUP BY series
 
 
 def run_series_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return series_ranges(main_dataset(spark, base_dir), MAIN_COLUMNS, TIME)
+    df = main_dataset(spark, base_dir)
+    return series_ranges(df, existing(df, MAIN_COLUMNS), TIME)
 
 
 PRICE_GUARD_SQL = f"""
@@ -181,7 +188,8 @@ FROM (UNPIVOT counts ON mktx, glbx, crude, fx INTO NAME series VALUE bad)
 
 def run_price_guard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null-or-zero counts of the dataset's price columns (the feature build stops on any)."""
-    return bad_price_counts(main_dataset(spark, base_dir), PRICE_COLUMNS)
+    df = main_dataset(spark, base_dir)
+    return bad_price_counts(df, existing(df, PRICE_COLUMNS))
 
 
 def with_returns(df: DataFrame, prices: dict[str, str], keys=(), time_col: str = TIME) -> DataFrame:
@@ -283,9 +291,8 @@ PANEL_COLUMNS = ["ticker", "date", "price", "volume", *PANEL_ASSETS, "vix", "sel
 
 def panel_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """The saved equity panel (built on first use), partitioned by ticker."""
-    return saved_table(
-        spark, base_dir, "equity_panel", lambda: build_equity_panel(spark, base_dir), ("ticker",)
-    ).select(*PANEL_COLUMNS)
+    df = saved_table(spark, base_dir, "equity_panel", lambda: build_equity_panel(spark, base_dir), ("ticker",))
+    return df.select(*existing(df, PANEL_COLUMNS))
 
 
 def build_equity_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -309,7 +316,8 @@ def build_equity_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_main_dataset_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the equity panel, overwrite it partitioned by ticker, read it back."""
     path = save_table(spark, base_dir, "equity_panel", build_equity_panel(spark, base_dir), ("ticker",))
-    return spark.read.parquet(path).select(*PANEL_COLUMNS)
+    df = spark.read.parquet(path)
+    return df.select(*existing(df, PANEL_COLUMNS))
 
 
 def _panel_returns(df: DataFrame) -> DataFrame:
@@ -363,14 +371,14 @@ def full_features(dataset: DataFrame, drop_warmup: bool = True) -> DataFrame:
     return build_all_features(
         dataset,
         "mktx",
-        FEATURE_ASSETS,
+        existing(dataset, FEATURE_ASSETS),
         volume_col="Volume",
-        vix_col="vix",
-        econ_ind=["Selic", "cpi_index"],
+        vix_col="vix" if "vix" in dataset.columns else None,
+        econ_ind=existing(dataset, ["Selic", "cpi_index"]),
         windows=list(S.WINDOWS),
         lags=list(S.FULL_LAGS),
         time_col=TIME,
-        event_cols=["Selic"],
+        event_cols=existing(dataset, ["Selic"]),
         on_bad_prices="null",
         drop_warmup=drop_warmup,
     )
@@ -441,15 +449,15 @@ def panel_features(panel: DataFrame, drop_warmup: bool = True) -> DataFrame:
     return build_all_features(
         panel,
         "price",
-        PANEL_ASSETS,
+        existing(panel, PANEL_ASSETS),
         volume_col="volume",
-        vix_col="vix",
-        econ_ind=["selic", "cpi_index"],
+        vix_col="vix" if "vix" in panel.columns else None,
+        econ_ind=existing(panel, ["selic", "cpi_index"]),
         windows=list(S.WINDOWS),
         lags=list(S.FULL_LAGS),
         keys=["ticker"],
         time_col=TIME,
-        event_cols=["selic"],
+        event_cols=existing(panel, ["selic"]),
         on_bad_prices="null",
         drop_warmup=drop_warmup,
     )

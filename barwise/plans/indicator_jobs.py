@@ -135,6 +135,7 @@ def indicators_on_days(spark: SparkSession, dates: DataFrame, latest: DataFrame,
     monthly = month_end_series(latest).select("code", F.col("month_end").alias("obs_date"), "value")
     obs = daily.unionByName(monthly)
     series = catalog.select("code", "name")
+    obs = obs.join(series, "code", "left_semi")
     grid = asof_join(dates, obs, "date", "obs_date", ["value"], by=["code"], series=series)
     return grid.join(series, "code", "left").select("date", "code", "name", "value")
 

@@ -11,6 +11,7 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwise.sources.bars import current_bars, read_bar_table, usable_bars, write_bar_table
 from barwise.sources.indicators import latest_indicator_values
@@ -22,8 +23,15 @@ def raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-# Current bar tables refreshed in this application: (application, input, interval) -> path.
-_REFRESHED: dict[tuple[str, str, str], str] = {}
+def input_state(spark: SparkSession, base_dir: str) -> str:
+    """Fingerprint of the files below ``base_dir``: their paths, sizes and times of change."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(base_dir)
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return "/".join(map(str, files.select("path", "length", "modificationTime").agg(F.count("*"), digest).first()))
+
+
+# Current bar tables refreshed in this application: (application, input, interval) -> (path, state of the input).
+_REFRESHED: dict[tuple[str, str, str], tuple[str, str]] = {}
 
 
 def refresh_bar_table(spark: SparkSession, base_dir: str, interval: str = "1d") -> str:
@@ -31,20 +39,20 @@ def refresh_bar_table(spark: SparkSession, base_dir: str, interval: str = "1d")
     path = output_dir(spark, base_dir, f"current_bars_{interval}")
     bars = current_bars(raw(spark, base_dir, "bars_raw"), raw(spark, base_dir, "bar_fetches"), interval)
     write_bar_table(bars, path)
-    _REFRESHED[(spark.sparkContext.applicationId, base_dir.rstrip("/"), interval)] = path
+    _REFRESHED[(spark.sparkContext.applicationId, base_dir.rstrip("/"), interval)] = (path, input_state(spark, base_dir))
     return path
 
 
 def bar_table(spark: SparkSession, base_dir: str, interval: str = "1d") -> DataFrame:
-    """Current bars of one interval, read from the table written once per application.
+    """Current bars of one interval, read from the table written when its inputs last changed.
 
     Daily jobs read this materialised base table rather than re-resolving the
     raw deliveries: filters on ticker prune partitions and only the needed
     columns are read.  Without a shared folder the table is computed in-plan.
     """
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), interval)
-    path = _REFRESHED.get(key)
-    if path is None:
+    path, state = _REFRESHED.get(key, (None, None))
+    if path is None or state != input_state(spark, base_dir):
         try:
             path = refresh_bar_table(spark, base_dir, interval)
         except RuntimeError:
@@ -52,8 +60,8 @@ def bar_table(spark: SparkSession, base_dir: str, interval: str = "1d") -> DataF
     return read_bar_table(spark, path)
 
 
-# Datasets saved in this application: (application, input, name) -> path.
-_SAVED: dict[tuple[str, str, str], str] = {}
+# Datasets saved in this application: (application, input, name) -> (path, state of the input).
+_SAVED: dict[tuple[str, str, str], tuple[str, str]] = {}
 
 
 def save_table(
@@ -67,7 +75,7 @@ def save_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _SAVED[(spark.sparkContext.applicationId, base_dir.rstrip("/"), name)] = path
+    _SAVED[(spark.sparkContext.applicationId, base_dir.rstrip("/"), name)] = (path, input_state(spark, base_dir))
     return path
 
 
@@ -78,14 +86,14 @@ def saved_table(
     build: Callable[[], DataFrame],
     partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The saved dataset ``name``, built and written on first use in this application.
+    """The saved dataset ``name``, built and written on first use and after its inputs changed.
 
     Later jobs read the written table, so the alignment is not recomputed
     inside every feature plan.  Without a shared folder it is built in-plan.
     """
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), name)
-    path = _SAVED.get(key)
-    if path is None:
+    path, state = _SAVED.get(key, (None, None))
+    if path is None or state != input_state(spark, base_dir):
         try:
             path = save_table(spark, base_dir, name, build(), partition_by)
         except RuntimeError:

@@ -38,12 +38,14 @@ def ticker_from_path(path: Column) -> Column:
 
 def _parsed_lines(bar_files: DataFrame) -> DataFrame:
     lines = F.split(F.col("body"), "\r?\n")
-    first = F.element_at(lines, 1)
+    # The header is the first line with text; empty lines before it do not count.
+    first = F.coalesce(F.get(F.filter(lines, lambda line: F.length(F.trim(line)) > 0), F.lit(0)), F.lit(""))
+    before = F.array_position(lines, first).cast("int") - 1
     is_three_line = first.startswith("Price")
     header = F.split(first, ",")
     files = bar_files.select(
         "path",
-        F.when(is_three_line, F.lit(3)).otherwise(F.lit(1)).alias("skip"),
+        (before + F.when(is_three_line, F.lit(3)).otherwise(F.lit(1))).alias("skip"),
         header.alias("header"),
         lines.alias("lines"),
     )
@@ -111,25 +113,15 @@ def write_ingested(bars: DataFrame, quarantine: DataFrame, bars_path: str, quara
 
 
 def read_bar_csv(spark, paths: str | list[str]) -> DataFrame:
-    """Read CSV bar files (one header line) from files or folders.
+    """Read stored CSV bar files from files or folders.
 
-    Columns are bound by header name, so their order does not matter and
-    extra columns are ignored; an explicit schema would bind by position.
-    The ticker comes from each file's name as stored
-    (``{ticker}_{start}_{end}.csv``).
+    Each file is read as it is and its columns are bound by its own header, so
+    files with different layouts mix.  The ticker comes from the file's name
+    as stored (``{ticker}_{start}_{end}.csv``).
     """
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(paths)
-    present = set(raw.columns)
-    cols = [ticker_from_path(F.col("_metadata.file_path")).alias("ticker")]
-    for name, out in FIELDS:
-        text = F.col(f"`{name}`") if name in present else F.lit(None).cast("string")
-        if out == "date":
-            cols.append(F.try_to_date(text, "yyyy-MM-dd").alias("date"))
-        elif out == "volume":
-            cols.append(text.try_cast("bigint").alias("volume"))
-        else:
-            cols.append(text.try_cast("double").alias(out))
-    return raw.select(*cols).where(F.col("date").isNotNull())
+    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+    typed = _typed(_parsed_lines(files)).where(F.col("date").isNotNull())
+    return typed.select(ticker_from_path(F.col("path")).alias("ticker"), *[out for _, out in FIELDS])
 
 
 def flatten_bars(bars: DataFrame, ticker: str) -> DataFrame:

@@ -2,31 +2,24 @@
 
 Deliveries land as Parquet files in a folder.  A Structured Streaming query
 reads them (stream-static join with the fetch log to keep usable fetches) and
-hands every micro-batch to :func:`upsert_batch`, which merges the batch into
-the table partitioned by ticker:
-
-* the batch is first reduced to one candidate per (ticker, date) - the latest
-  fetch, ties to the larger ``fetch_id`` - by a partial aggregation;
-* only the ticker partitions the batch touches are read, merged with the same
-  rule and rewritten with dynamic partition overwrite.
-
-The merge is a maximum over ``(fetched_at, fetch_id)``, so it is idempotent
-and order-free: a replayed batch, a late row for an old date or a row from an
-older fetch can never displace a later fetch's values.  Source offsets and
-batch commits live in the checkpoint folder, so a stopped query resumes where
-it left off and the final table equals a batch rebuild.
+stores the winners of every micro-batch, the latest fetch of each ticker and
+date, in a folder of the batch's own.  Reading the store takes the latest
+fetch over all batches, so a replayed batch, a late row for an old date or a
+row from an older fetch can never displace a later fetch's values.  Source
+offsets and batch commits live in the checkpoint folder, so a stopped query
+resumes where it left off and the table equals a batch rebuild.
 """
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from barwise.functions.columns import spread_by
-from barwise.sources.bars import BAR_COLUMNS, BAR_SCHEMA, resolve_bars, usable_bars
+from barwise.sources.bars import BAR_COLUMNS, BAR_SCHEMA, usable_bars
 
 RAW_BAR_SCHEMA = T.StructType(
     [
@@ -43,13 +36,17 @@ RAW_BAR_SCHEMA = T.StructType(
 )
 
 # The store keeps the delivery time of each winning row for later merges.
-STORE_SCHEMA = T.StructType([*BAR_SCHEMA.fields, T.StructField("fetched_at", T.TimestampType())])
+STORE_SCHEMA = T.StructType([*BAR_SCHEMA.fields, T.StructField("fetched_at", T.TimestampNTZType())])
 STORE_COLUMNS = tuple(f.name for f in STORE_SCHEMA.fields)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The maintained table with the current-bar columns."""
-    return spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*BAR_COLUMNS)
+    """The maintained table with the current-bar columns: the latest delivery over all stored batches."""
+    return _latest_with_time(_stored(spark, store_path)).select(*BAR_COLUMNS)
+
+
+def _stored(spark: SparkSession, store_path: str) -> DataFrame:
+    return spark.read.schema(STORE_SCHEMA).option("recursiveFileLookup", True).parquet(store_path)
 
 
 def _latest_with_time(bars: DataFrame) -> DataFrame:
@@ -59,35 +56,23 @@ def _latest_with_time(bars: DataFrame) -> DataFrame:
     )
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(STORE_SCHEMA).parquet(path)
-        df.limit(0).collect()
-    except AnalysisException:
-        return None
-    return df
-
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, store_path: str) -> None:
-    """Merge one batch of usable bars (with ``fetched_at``) into the store."""
-    candidates = _latest_with_time(batch).checkpoint(eager=True)
-    touched = [r["ticker"] for r in candidates.select("ticker").distinct().collect()]
-    if not touched:
-        return
-    stored = _read_if_present(spark, store_path)
-    if stored is None:
-        merged = candidates
-    else:
-        stored = stored.where(F.col("ticker").isin(touched)).select(*STORE_COLUMNS)
-        merged = _latest_with_time(stored.unionByName(candidates.select(*STORE_COLUMNS)))
-    # Cut the lineage to the partitions being replaced before overwriting them.
-    merged = spread_by(merged.select(*STORE_COLUMNS), ["ticker"]).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ticker")
-        .parquet(store_path)
-    )
+def store_batch(batch: DataFrame, batch_id: int, store_path: str) -> None:
+    """Store the winners of one batch of usable bars (with ``fetched_at``) in a folder of their own.
+
+    A batch that is run again after a stop replaces its own folder and touches
+    no other, so nothing that was stored before can get lost.
+    """
+    _latest_with_time(batch).select(*STORE_COLUMNS).write.mode("overwrite").parquet(posixpath.join(store_path, f"batch-{batch_id}"))
+
+
+def compact_store(spark: SparkSession, store_path: str, compacted_path: str) -> None:
+    """Write the current winners of a store, clustered by ticker, as one batch of a new store.
+
+    The old store stays as it is; a stream continues in the new one with its
+    checkpoint.
+    """
+    winners = _latest_with_time(_stored(spark, store_path)).select(*STORE_COLUMNS)
+    winners.repartition("ticker").sortWithinPartitions("ticker", "date").write.mode("error").parquet(posixpath.join(compacted_path, "compacted"))
 
 
 def start_bar_store(
@@ -111,13 +96,8 @@ def start_bar_store(
     usable = usable_bars(deliveries, bar_fetches, "1d")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, batch, store_path)
+        store_batch(batch, batch_id, store_path)
 
     writer = usable.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-def batch_equivalent(bars_raw: DataFrame, bar_fetches: DataFrame) -> DataFrame:
-    """Batch form of the same table, for comparison."""
-    return resolve_bars(usable_bars(bars_raw, bar_fetches, "1d"), latest=True)
