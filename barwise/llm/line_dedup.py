@@ -9,7 +9,7 @@ built-in column functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.storage import saved
@@ -17,7 +17,7 @@ from barwise.sources.tables import read_table
 
 #: Shorter lines (captions, interjections, list marks) repeat by chance and stay.
 MIN_CHARS = 40
-#: A changed word has at most ``END`` characters: in a line of ``3 * END`` it leaves the first or the last ``END`` as they are.
+#: A changed word has at most ``END`` characters.  It leaves a line of ``2 * n + END`` its first or its last ``n`` characters.
 END = 20
 
 
@@ -27,12 +27,23 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.withColumn("line", F.trim("line")).where(F.length("line") >= MIN_CHARS).withColumn("h", F.xxhash64("line"))
 
 
+def _ends() -> Column:
+    """Hashes of a line's first and last characters, as many as a partner must share.
+
+    The number doubles with the length.  A partner may be shorter by one word,
+    so a line just above a step has the ends of both sizes.
+    """
+    size = lambda chars: f"{END} * cast(pow(2, floor(log2(({chars} - {END}) / {2.0 * END}))) as int)"
+    sizes = f"filter(array_distinct(array({size('length(line)')}, {size(f'greatest(length(line) - {END + 1}, {END + 1})')})), c -> c >= {END})"
+    return F.expr(f"flatten(transform(if(length(line) < {3 * END}, cast(array() as array<int>), {sizes}), c -> array(xxhash64('head', left(line, c)), xxhash64('tail', right(line, c)))))")
+
+
 def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Hashes ``h`` of lines with an earlier line that differs by one word.
 
-    ``lines`` has one row per distinct line: ``h, head, tail, doc, n``.
+    ``lines`` has one row per distinct line: ``h, ends, doc, n``.
     """
-    ends = lines.where("head is not null").select("h", F.explode(F.array("head", "tail")).alias("end"))
+    ends = lines.select("h", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("end")
     candidates = ends.join(shared, "end").select("h").distinct()
     texts = saved(_lines(docs).select("h", "line").join(candidates, "h", "left_semi").distinct().join(lines.select("h", "doc", "n"), "h"), "near-lines")
@@ -53,8 +64,7 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to remove: ``doc_id, text_hash, numbers`` (positions from 0) for each text that has some."""
     occurrences = _lines(docs)
-    ends = [F.when(F.length("line") >= 3 * END, F.xxhash64(F.lit(side), end)).alias(side) for side, end in (("head", F.expr(f"left(line, {END})")), ("tail", F.expr(f"right(line, {END})")))]
-    lines = occurrences.select("doc_id", "n", "h", *ends).groupBy("h", "head", "tail")
+    lines = occurrences.select("doc_id", "n", "h", _ends().alias("ends")).groupBy("h", "ends")
     lines = saved(lines.agg(F.min("doc_id").alias("doc"), F.min_by("n", F.struct("doc_id", "n")).alias("n"), F.count("*").alias("copies")), "lines")
     near = _near_lines(docs, lines).withColumn("near", F.lit(True))
     shared = lines.join(near, "h", "left").where("copies > 1 or near").select("h", "doc", F.col("n").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))
