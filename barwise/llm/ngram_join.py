@@ -156,9 +156,9 @@ def _least_difference(a: str, b: str, kind: str) -> F.Column:
 
 
 def _may_link(a: str, b: str, difference: F.Column, percent: int) -> F.Column:
-    """Whether sets that differ in at least ``difference`` shingles can reach the threshold."""
-    both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    return (100 + percent) * difference <= (100 - percent) * both
+    """Whether sets that differ in at least ``difference`` shingles, and by their sizes, can reach the threshold."""
+    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return (100 * n >= percent * m) & (100 * m >= percent * n) & ((100 + percent) * difference <= (100 - percent) * (n + m))
 
 
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
