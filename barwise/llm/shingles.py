@@ -5,23 +5,9 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-#: Words remembered per worker before the memory is emptied.
-MAX_WORDS = 1_000_000
-
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_HASHES = _WordHashes()
-
-
 def words_of(text: str | None) -> list[bytes]:
     """Words between ASCII white space, with A-Z in lower case; none for a null text."""
     return text.encode().lower().split() if text else []
@@ -36,10 +22,11 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     words = words_of(text)
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     span = min(width, len(words))
     mixed = np.full(len(words) - span + 1, span, np.uint64)
     for i in range(span):
         mixed = (mixed ^ hashes[i : len(words) - span + 1 + i]) * _MIX
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
