@@ -40,8 +40,10 @@ FREQUENT = 50
 BROADCAST_IDS = 1_000_000
 
 _WORDS = 4  # 64-bit words of each signature
+#: Words of the signature that sets above ``_LONG`` shingles have besides; the short one tells too little of them.
+_WIDE_WORDS, _LONG = 64, 512
 _SIGNATURES = [f"{kind}{i}" for kind in ("common", "whole") for i in range(_WORDS)]
-_DESCRIBED = "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint, rare int, keys array<bigint>, " + ", ".join(f"{c} bigint" for c in _SIGNATURES)
+_DESCRIBED = "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint, rare int, keys array<bigint>, " + ", ".join(f"{c} bigint" for c in _SIGNATURES) + ", wide array<bigint>"
 
 
 def _most_differing(n: int, percent: int) -> int:
@@ -61,18 +63,17 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.int64)
         for batch in batches:
-            sets = [shingle_set(t, width) for t in batch.column(0).to_pylist()]
-            if sets:
-                cells += np.bincount((np.concatenate(sets) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+            for text in batch.column(0):
+                np.add.at(cells, (shingle_set(text.as_py(), width) % np.uint64(CELLS)).astype(np.int64), 1)
         yield pa.RecordBatch.from_pydict({"cells": [cells.astype(np.int64).tobytes()]}, pa.schema([("cells", pa.binary())]))
 
     parts = texts.select("text").mapInArrow(count, "cells binary").rdd.map(lambda row: np.frombuffer(row.cells, np.int64))
     return parts.treeReduce(np.add, 3) if parts.getNumPartitions() else np.zeros(CELLS, np.int64)
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
+def _signature(shingles: np.ndarray, words: int = _WORDS) -> np.ndarray:
     """Parity bits: sets that differ in ``d`` shingles have signatures that differ in at most ``d`` bits."""
-    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * _WORDS), minlength=64 * _WORDS) & 1
+    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * words), minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -100,7 +101,7 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     frequent = np.packbits(counts > noise + max(FREQUENT, 6 * noise**0.5))
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
     k = _combination_size(percent)
-    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("rare", pa.int32()), ("keys", pa.list_(pa.int64())), *((c, pa.int64()) for c in _SIGNATURES)])
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("rare", pa.int32()), ("keys", pa.list_(pa.int64())), *((c, pa.int64()) for c in _SIGNATURES), ("wide", pa.list_(pa.int64()))])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_frequent = np.unpackbits(shared.value).astype(bool)
@@ -110,7 +111,8 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 whole = shingle_set(text, width)
                 common_part = is_frequent[(whole % np.uint64(CELLS)).astype(np.int64)]
                 rare, common = whole[~common_part], whole[common_part]
-                rows.append((len(whole), _set_id(whole), len(rare), _index_keys(rare, common, percent, k), *_signature(common), *_signature(whole)))
+                wide = _signature(whole, _WIDE_WORDS) if len(whole) > _LONG else None
+                rows.append((len(whole), _set_id(whole), len(rare), _index_keys(rare, common, percent, k), *_signature(common), *_signature(whole), wide))
             columns = list(zip(*rows, strict=True)) or [[]] * (len(schema) - 2)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *(pa.array(c, f.type) for c, f in zip(columns, list(schema)[2:], strict=True))], schema=schema)
 
@@ -123,8 +125,18 @@ def _set_id(shingles: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
 
 
+def _close_by_signature(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those of long sets whose wide signatures rule a link out."""
+    wide = sets.where("wide is not null").select("set_id", "n_shingles", "wide").dropDuplicates(["set_id"])
+    a, b = wide.alias("x"), wide.alias("y")
+    joined = pairs.join(a, F.col("a") == F.col("x.set_id"), "left").join(b, F.col("b") == F.col("y.set_id"), "left")
+    difference = F.expr("aggregate(zip_with(x.wide, y.wide, (v, w) -> bit_count(v ^ w)), 0, (total, n) -> total + n)")
+    return joined.where(F.coalesce(_may_link("x", "y", difference, percent), F.lit(True))).select("a", "b")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs ``a, b`` of set ids whose sets, taken anew from the whole texts, link."""
+    pairs = _close_by_signature(pairs, sets, percent).checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = sets.select("set_id", "doc_id").join(ids, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct().checkpoint()
     few = wanted.count() <= BROADCAST_IDS
@@ -132,8 +144,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(t, width) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], names=["set_id", "shingles"])
+            ids, found = [], []
+            for text in batch.column(0):
+                shingles = shingle_set(text.as_py(), width)
+                ids.append(_set_id(shingles))
+                found.append(shingles.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.binary())], names=["set_id", "shingles"])
 
     loaded = texts.select("text").mapInArrow(load, "set_id bigint, shingles binary").dropDuplicates(["set_id"])
 
