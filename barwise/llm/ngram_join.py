@@ -40,8 +40,7 @@ FREQUENT = 50
 BROADCAST_IDS = 1_000_000
 
 _WORDS = 4  # 64-bit words of each signature
-#: Words of the signature that sets above ``_LONG`` shingles have besides; the short one tells too little of them.
-_WIDE_WORDS, _LONG = 64, 512
+_WIDE_WORDS = 64  # of the signature that long sets have besides
 _SIGNATURES = [f"{kind}{i}" for kind in ("common", "whole") for i in range(_WORDS)]
 _DESCRIBED = "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint, rare int, keys array<bigint>, " + ", ".join(f"{c} bigint" for c in _SIGNATURES) + ", wide array<bigint>"
 
@@ -71,6 +70,11 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
     return parts.treeReduce(np.add, 3) if parts.getNumPartitions() else np.zeros(CELLS, np.int64)
 
 
+def _long_set(percent: int) -> int:
+    """Shingles above which the short signatures of unrelated sets, some 40 % of their bits apart, rule out no link."""
+    return 2 * 64 * _WORDS // 5 * (100 + percent) // (2 * (100 - percent))
+
+
 def _signature(shingles: np.ndarray, words: int = _WORDS) -> np.ndarray:
     """Parity bits: sets that differ in ``d`` shingles have signatures that differ in at most ``d`` bits."""
     bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * words), minlength=64 * words) & 1
@@ -100,7 +104,7 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     noise = counts.mean()
     frequent = np.packbits(counts > noise + max(FREQUENT, 6 * noise**0.5))
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    k = _combination_size(percent)
+    k, long_set = _combination_size(percent), _long_set(percent)
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("rare", pa.int32()), ("keys", pa.list_(pa.int64())), *((c, pa.int64()) for c in _SIGNATURES), ("wide", pa.list_(pa.int64()))])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +115,7 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 whole = shingle_set(text, width)
                 common_part = is_frequent[(whole % np.uint64(CELLS)).astype(np.int64)]
                 rare, common = whole[~common_part], whole[common_part]
-                wide = _signature(whole, _WIDE_WORDS) if len(whole) > _LONG else None
+                wide = _signature(whole, _WIDE_WORDS) if len(whole) > long_set else None
                 rows.append((len(whole), _set_id(whole), len(rare), _index_keys(rare, common, percent, k), *_signature(common), *_signature(whole), wide))
             columns = list(zip(*rows, strict=True)) or [[]] * (len(schema) - 2)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *(pa.array(c, f.type) for c, f in zip(columns, list(schema)[2:], strict=True))], schema=schema)

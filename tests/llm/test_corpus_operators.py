@@ -49,6 +49,25 @@ def test_links_and_groups(docs, spark):
     assert similar_documents(docs.where("false")).count() == 0
 
 
+def test_links_of_long_texts_equal_brute_force(spark):
+    texts = {}
+    for group in range(4):
+        words = sentence(100 + group, 2500).split()
+        for copy, changed in enumerate((0, 5, 40, 60, 400)):
+            at = set(random.Random(10 * group + copy).sample(range(len(words)), changed))
+            texts[10 * group + copy] = " ".join(f"new{copy}" if i in at else w for i, w in enumerate(words))
+    sets = {i: {tuple(w[k : k + 3]) for k in range(len(w) - 2)} for i, w in ((i, t.split()) for i, t in texts.items())}
+    want = {i: i for i in texts}
+    for _ in texts:
+        for a in texts:
+            for b in texts:
+                if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                    want[a] = want[b] = min(want[a], want[b])
+    found = similar_documents(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), 3, 90)
+    assert {r.doc_id: r.component_id for r in found.collect()} == want
+    assert len(set(want.values())) > 4
+
+
 def test_rules_and_policies(docs):
     ledger = rule_ledger(docs)
     judged = {(r.doc_id, r.n_words): r.ok for r in ledger.select("doc_id", "n_words", passes("v2").alias("ok")).collect()}
