@@ -15,16 +15,22 @@ from pyspark.sql import functions as F
 from barwise.llm.storage import saved
 from barwise.sources.tables import read_table
 
-#: Shorter lines (captions, interjections, list marks) repeat by chance and stay.
+#: Shorter lines often differ in one word by chance; of them only exact repeats go.
 MIN_CHARS = 40
+#: Lines without text of their own: blank ones, brackets, rules, and list marks such as ``-``, ``1.2``, ``b)`` or ``(iv)``.
+MARKS = r"^[^\p{L}\p{N}]*+(?:[\p{N}.,]+|[\p{Lu}\p{Ll}]|[ivxIVX]+)?[^\p{L}\p{N}]*+$"
 #: A changed word has at most ``END`` characters.  It leaves a line of ``2 * n + END`` its first or its last ``n`` characters.
 END = 20
 
 
+def _has_text(line: Column) -> Column:
+    return ~line.rlike(MARKS)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per distinct long line of each document: ``doc_id, text_hash, n, line, h``."""
+    """One row per line with text of each document: ``doc_id, text_hash, n, line, h``."""
     rows = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("n", "line"))
-    return rows.withColumn("line", F.trim("line")).where(F.length("line") >= MIN_CHARS).withColumn("h", F.xxhash64("line"))
+    return rows.withColumn("line", F.trim("line")).where(_has_text(F.col("line"))).withColumn("h", F.xxhash64("line"))
 
 
 def _ends() -> Column:
@@ -75,9 +81,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, plus ``n_removed``.
 
-    Of equal or one-word-different lines of at least ``MIN_CHARS`` characters
-    the earliest stays, by ``doc_id`` and then line number.  Shorter lines
-    stay.  Null texts stay null, empty ones empty.  Rows that repeat an id and
+    Of equal lines the earliest stays, by ``doc_id`` and then line number, and
+    so it does of one-word-different lines of at least ``MIN_CHARS``
+    characters.  Lines without text, such as blank ones, stay.  Null texts stay null, empty ones empty.  Rows that repeat an id and
     text are one document and keep the same lines; a null id comes last.
     A column of ``docs`` named ``n_removed`` is replaced.
     """

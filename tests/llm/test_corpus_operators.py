@@ -83,6 +83,12 @@ def test_lines_keep_the_earliest(spark):
     assert found == {1: rows[1][1], 2: "short", 3: "own line that nobody else in this table has written", 4: None, 5: ""}
 
 
+def test_short_lines_go_when_repeated(spark):
+    rows = [(1, "Released under the MIT License.\n}\n\n1.\nHome"), (2, "own words\nReleased under the MIT License.\n}\n\n1.\nHome")]
+    found = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "own words\n}\n\n1."}
+
+
 def test_benchmark_items_with_exchanged_values(spark):
     item = "a train with Anna leaves the old station at 10 and travels 30 km until Anna meets a friend there"
     rows = [(1, "before that we saw " + item), (2, item.replace("Anna", "Berta").replace("30", "45")), (3, item.replace("with Anna", "with Clara")), (4, sentence(5, 50)), (5, None), (6, "")]
