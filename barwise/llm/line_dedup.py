@@ -96,9 +96,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def documents_with_own_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines removed, without those of which only short lines are left by that."""
+    """``docs`` with repeated lines removed, without those of which that leaves no line with text."""
     cleaned = without_repeated_lines(docs)
-    bare = (F.col("n_removed") > 0) & ~F.exists(F.split("text", "\n"), lambda line: F.length(F.trim(line)) >= MIN_CHARS)
+    bare = (F.col("n_removed") > 0) & ~F.exists(F.split("text", "\n"), _has_text)
     return cleaned.where(~bare).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

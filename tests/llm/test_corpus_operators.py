@@ -11,7 +11,7 @@ import pytest
 
 from barwise.llm.decontaminate import contaminated_documents
 from barwise.llm.language import identify_language, language_samples
-from barwise.llm.line_dedup import without_repeated_lines
+from barwise.llm.line_dedup import documents_with_own_lines, without_repeated_lines
 from barwise.llm.main_text import extract_main_text
 from barwise.llm.ngram_join import one_of_each_group, similar_documents
 from barwise.llm.packing import packed_documents, packing_plan
@@ -89,6 +89,13 @@ def test_short_lines_go_when_repeated(spark):
     assert found == {1: rows[0][1], 2: "own words\n}\n\n1."}
 
 
+def test_documents_of_own_short_lines_stay(spark):
+    shared = "this text may be copied by everyone under the same terms"
+    rows = [(1, shared), (2, f"roses are red\nviolets are blue\n{shared}"), (3, f"{shared}\n}}\n")]
+    kept = documents_with_own_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: shared, 2: "roses are red\nviolets are blue"}
+
+
 def test_benchmark_items_with_exchanged_values(spark):
     item = "a train with Anna leaves the old station at 10 and travels 30 km until Anna meets a friend there"
     rows = [(1, "before that we saw " + item), (2, item.replace("Anna", "Berta").replace("30", "45")), (3, item.replace("with Anna", "with Clara")), (4, sentence(5, 50)), (5, None), (6, "")]
