@@ -19,8 +19,8 @@ from barwise.sources.tables import read_table
 MIN_CHARS = 40
 #: Lines without text of their own: blank ones, brackets, rules, and list marks such as ``-``, ``1.2``, ``b)`` or ``(iv)``.
 MARKS = r"^[^\p{L}\p{N}]*+(?:[\p{N}.,]+|[\p{Lu}\p{Ll}]|[ivxIVX]+)?[^\p{L}\p{N}]*+$"
-#: A changed word has at most ``END`` characters.  It leaves a line of ``2 * n + END`` its first or its last ``n`` characters.
-END = 20
+#: Lines of up to so many words are compared by their deletions at once, longer ones only if another line begins or ends alike.
+FEW_WORDS = 8
 
 
 def _has_text(line: Column) -> Column:
@@ -34,43 +34,51 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _ends() -> Column:
-    """Hashes of a line's first and last characters, as many as a partner must share.
+    """Hashes of a line's first and last words, as many as a partner must share.
 
+    A changed word leaves a line of ``2 * n`` words its first or its last ``n``.
     The number doubles with the length.  A partner may be shorter by one word,
-    so a line just above a step has the ends of both sizes.
+    so a line just at a step has the ends of both sizes.
     """
-    size = lambda chars: f"{END} * cast(pow(2, floor(log2(({chars} - {END}) / {2.0 * END}))) as int)"
-    sizes = f"filter(array_distinct(array({size('length(line)')}, {size(f'greatest(length(line) - {END + 1}, {END + 1})')})), c -> c >= {END})"
-    return F.expr(f"flatten(transform(if(length(line) < {3 * END}, cast(array() as array<int>), {sizes}), c -> array(xxhash64('head', left(line, c)), xxhash64('tail', right(line, c)))))")
+    size = lambda words: f"cast(pow(2, floor(log2(({words}) / 2))) as int)"
+    sizes = f"array_distinct(array({size('words')}, {size('words - 1')}))"
+    ends = f"flatten(transform({sizes}, c -> array(xxhash64('head', substring_index(line, ' ', c)), xxhash64('tail', substring_index(line, ' ', -c)))))"
+    return F.expr(f"if(length(line) < {MIN_CHARS} or words < {FEW_WORDS}, cast(array() as array<bigint>), {ends})")
 
 
 def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Hashes ``h`` of lines with an earlier line that differs by one word.
 
-    ``lines`` has one row per distinct line: ``h, ends, doc, n``.
+    ``lines`` has one row per distinct line: ``h, few, ends, doc, n``.
     """
     ends = lines.select("h", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("end")
-    candidates = ends.join(shared, "end").select("h").distinct()
+    candidates = ends.join(shared, "end").select("h").union(lines.where("few").select("h")).distinct()
     texts = saved(_lines(docs).select("h", "line").join(candidates, "h", "left_semi").distinct().join(lines.select("h", "doc", "n"), "h"), "near-lines")
 
     # A line is the parity of its word pairs; leaving out a word swaps two pairs for one.
-    words = texts.withColumn("w", F.expr("transform(concat(array(''), split(line, '[\\\\x20\\\\x09-\\\\x0D]+'), array('')), x -> xxhash64(x))"))
+    # A word that is more than half of its line is what the line says, and never left out.
+    words = texts.withColumn("parts", F.expr("concat(array(''), split(line, '[\\\\x20\\\\x09-\\\\x0D]+'), array(''))"))
+    words = words.withColumn("w", F.expr("transform(parts, x -> xxhash64(x))"))
     words = words.withColumn("pairs", F.expr("zip_with(slice(w, 1, size(w) - 1), slice(w, 2, size(w) - 1), (a, b) -> xxhash64(a, b))"))
     words = words.withColumn("whole", F.expr("aggregate(pairs, 0L, (a, b) -> a ^ b)"))
-    deletions = F.expr("concat(array(whole), transform(sequence(1, size(w) - 2), i -> whole ^ pairs[i - 1] ^ pairs[i] ^ xxhash64(w[i - 1], w[i + 1])))")
+    changeable = "filter(sequence(1, size(w) - 2), i -> 2 * length(parts[i]) <= length(line))"
+    deletions = F.expr(f"concat(array(whole), transform({changeable}, i -> whole ^ pairs[i - 1] ^ pairs[i] ^ xxhash64(w[i - 1], w[i + 1])))")
     keys = words.select("h", "doc", "n", F.explode(F.array_distinct(deletions)).alias("key"))
     first = keys.groupBy("key").agg(F.min(F.struct("doc", "n", "h")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
     pairs = keys.join(first, "key").where("h <> first.h").select("h", F.col("first.h").alias("earlier")).distinct()
     here, there = texts.select("h", F.col("line").alias("a")), texts.select(F.col("h").alias("earlier"), F.col("line").alias("b"))
-    distance = F.levenshtein("a", "b", 2 * END + 2)
+    longest = "array_max(transform(split(concat(a, ' ', b), '[\\\\x20\\\\x09-\\\\x0D]+'), x -> length(x)))"
+    distance = F.expr(f"levenshtein(a, b, 2 * {longest} + 2)")
     return pairs.join(here, "h").join(there, "earlier").where(distance >= 0).select("h").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to remove: ``doc_id, text_hash, numbers`` (positions from 0) for each text that has some."""
     occurrences = _lines(docs)
-    lines = occurrences.select("doc_id", "n", "h", _ends().alias("ends")).groupBy("h", "ends")
+    counted = occurrences.withColumn("words", F.expr("length(line) - length(replace(line, ' ', '')) + 1"))
+    few = F.expr(f"length(line) >= {MIN_CHARS} and words <= {FEW_WORDS}")
+    lines = counted.select("doc_id", "n", "h", few.alias("few"), _ends().alias("ends")).groupBy("h", "few", "ends")
     lines = saved(lines.agg(F.min("doc_id").alias("doc"), F.min_by("n", F.struct("doc_id", "n")).alias("n"), F.count("*").alias("copies")), "lines")
     near = _near_lines(docs, lines).withColumn("near", F.lit(True))
     shared = lines.join(near, "h", "left").where("copies > 1 or near").select("h", "doc", F.col("n").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))

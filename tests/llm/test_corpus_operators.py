@@ -89,6 +89,26 @@ def test_short_lines_go_when_repeated(spark):
     assert found == {1: rows[0][1], 2: "own words\n}\n\n1."}
 
 
+def test_one_changed_word_in_lines_of_any_length(spark):
+    draw = random.Random(8)
+    texts = []
+    for n in (5, 6, 7, 8, 9, 10, 15, 16, 17, 18, 33, 64):
+        words = ["".join(draw.choices("abcdefghij", k=8)) for _ in range(n)]
+        at = draw.randrange(n)
+        texts += [words, words[:at] + ["other"] + words[at + 1 :], words[:at] + words[at + 1 :]]
+        if n > 9:
+            texts.append(words[:at] + ["https://example.org/a/long/address/" + "x" * 4] + words[at + 1 :])
+    texts = [t for t in map(" ".join, texts) if len(t) >= 40]
+    same = lambda a, b: bool({*cuts(a)} & {*cuts(b)})
+    cuts = lambda t: [t, *(" ".join(w[:i] + w[i + 1 :]) for w in [t.split()] for i in range(len(w)))]
+    want = {i: "" if any(same(t, u) for u in texts[:i]) else t for i, t in enumerate(texts)}
+    # Lines of one long word each, as in scripts without spaces, have nothing in common.
+    want |= {100 + i: "".join(draw.choices("abcdefghij", k=50)) for i in range(3)}
+    rows = [*enumerate(texts), *((i, t) for i, t in want.items() if i >= 100)]
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == want
+
+
 def test_documents_of_own_short_lines_stay(spark):
     shared = "this text may be copied by everyone under the same terms"
     rows = [(1, shared), (2, f"roses are red\nviolets are blue\n{shared}"), (3, f"{shared}\n}}\n")]
