@@ -23,8 +23,10 @@ CONTAINERS = BLOCKS - set("p li dt dd h1 h2 h3 h4 h5 h6 hr td th tr option title
 UNSEEN = set("script style noscript template svg head title iframe object select textarea button".split())
 MAIN = {"article", "main"}
 ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
-#: Words of class and id names that mark a container as something beside the article.
-ASIDE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form header login menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Containers of the whole page or article; their class names tell what else the page has.
+WHOLE = MAIN | {"html", "body"}
+#: Class and id names that mark a container as something beside the article.
+ASIDE_NAMES = set("ad ads ad-banner ad-container ad-slot advert advertisement banner breadcrumb breadcrumbs comment comments comment-list comments-area consent cookie cookies cookie-banner cookie-consent cookie-notice disqus disqus_thread footer form header login main-menu main-nav menu modal nav nav-menu navbar navigation newsletter newsletter-signup notice pagination popup promo related related-posts replies reply share share-buttons sidebar site-footer site-header social social-links sponsor sponsored subscribe toolbar widget".split())
 
 #: Words and link density of a block, of the block before and of the block after,
 #: its container (1 article, -1 beside it, 0 unmarked), and whether it is main text.
@@ -52,7 +54,7 @@ _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']
 
 
 def _container(tag: str, attributes: str, outer: int) -> int:
-    names = set(re.findall("[a-z]+", " ".join(_NAMES.findall(attributes)).lower())) if attributes else set()
+    names = {name for value in _NAMES.findall(attributes) for name in value.strip("\"'").lower().split()} if attributes and tag not in WHOLE else set()
     if tag in ASIDE_TAGS or names & ASIDE_NAMES:
         return -1
     return 1 if tag in MAIN and outer >= 0 else outer

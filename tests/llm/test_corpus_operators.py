@@ -12,7 +12,7 @@ import pytest
 from barwise.llm.decontaminate import contaminated_documents
 from barwise.llm.language import identify_language, language_samples
 from barwise.llm.line_dedup import documents_with_own_lines, without_repeated_lines
-from barwise.llm.main_text import extract_main_text
+from barwise.llm.main_text import LABELLED, extract_main_text, grow_tree, main_text
 from barwise.llm.ngram_join import one_of_each_group, similar_documents
 from barwise.llm.packing import packed_documents, packing_plan
 from barwise.llm.quality_model import classify_quality
@@ -165,6 +165,13 @@ def test_main_text_leaves_the_frame_out(spark):
     assert rows[0].text == "A & B\n\nSome text here.\n\nThe end." and (rows[1].text, rows[1].n_chars) == ("", 0)
 
 
+def test_class_names_of_the_whole_page_hide_nothing():
+    tree = grow_tree(np.array(LABELLED, float)[:, :-1], np.array(LABELLED, float)[:, -1])
+    text = sentence(6, 60)
+    page = f"<body class='has-sidebar nav'><div class='with-sidebar'><article class='post comments-open comments'><p>{text}</article></div><div class='box sidebar'><p>{text}</div>"
+    assert main_text(page, tree) == text
+
+
 def test_models_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.01", f"{t}.parquet")) for t in ("documents", "labels"))
     train, test = docs.where("doc_id % 4 > 0"), docs.where("doc_id % 4 = 0")
