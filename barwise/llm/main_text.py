@@ -20,7 +20,10 @@ from barwise.sources.tables import read_table
 
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split())
 CONTAINERS = BLOCKS - set("p li dt dd h1 h2 h3 h4 h5 h6 hr td th tr option title".split())
-UNSEEN = set("script style noscript template svg head title iframe object select textarea button".split())
+#: Elements whose text is not shown.  A head is none: its tags may be left out, and all that it can hold is listed or empty.
+UNSEEN = set("noscript template svg title iframe object select textarea button".split())
+#: Without an end tag, the rest of the page is code.
+CODE = {"script", "style"}
 MAIN = {"article", "main"}
 ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 #: Containers of the whole page or article; their class names tell what else the page has.
@@ -52,6 +55,21 @@ LABELLED = [
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>)""", re.DOTALL)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.IGNORECASE)
 
+_UNSEEN_TAG = re.compile(rf"""<(/?)({'|'.join(sorted(UNSEEN))})(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.IGNORECASE)
+
+
+def _unseen_ends(html: str) -> dict[int, int]:
+    """End of each unseen element by the end of its start tag; elements without an end tag are left out."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {name: [] for name in UNSEEN}
+    for tag in _UNSEEN_TAG.finditer(html):
+        starts = opened[tag[2].lower()]
+        if not tag[1] and not tag[3].endswith("/"):
+            starts.append(tag.end())
+        elif tag[1] and starts:
+            ends[starts.pop()] = tag.end()
+    return ends
+
 
 def _container(tag: str, attributes: str, outer: int) -> int:
     names = {name for value in _NAMES.findall(attributes) for name in value.strip("\"'").lower().split()} if attributes and tag not in WHOLE else set()
@@ -67,6 +85,7 @@ def text_blocks(html: str | None) -> list[tuple[str, int, float, int]]:
     inside: list[tuple[str, int]] = []
     parts: list[str] = []
     linked = links = at = 0
+    ends: dict[int, int] | None = None
 
     def flush() -> None:
         nonlocal linked
@@ -84,7 +103,11 @@ def text_blocks(html: str | None) -> list[tuple[str, int, float, int]]:
         at = tag.end()
         closing, name, attributes = tag.groups()
         name = (name or "").lower()
-        if name in UNSEEN and not closing and not attributes.endswith("/"):
+        if name in UNSEEN and not closing:
+            if not attributes.endswith("/"):
+                ends = _unseen_ends(html) if ends is None else ends
+                at = ends.get(at, at)
+        elif name in CODE and not closing and not attributes.endswith("/"):
             end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif name == "a":

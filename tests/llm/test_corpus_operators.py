@@ -172,6 +172,13 @@ def test_class_names_of_the_whole_page_hide_nothing():
     assert main_text(page, tree) == text
 
 
+def test_missing_end_tags_cut_nothing_off():
+    tree = grow_tree(np.array(LABELLED, float)[:, :-1], np.array(LABELLED, float)[:, -1])
+    text = sentence(7, 60)
+    for start in ("<head><title>Name</title><body>", "<head><meta charset=utf-8><style>p {}</style>", "<iframe src=x>", "<button>", "<svg><svg></svg>hidden</svg>", "<select>"):
+        assert main_text(f"{start}<article><p>{text}</article><button>Send</button>", tree) == text
+
+
 def test_models_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.01", f"{t}.parquet")) for t in ("documents", "labels"))
     train, test = docs.where("doc_id % 4 > 0"), docs.where("doc_id % 4 = 0")
