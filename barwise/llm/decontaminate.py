@@ -2,10 +2,10 @@
 
 Texts become templates: numbers, names and units turn into typed
 placeholders, everything else into bare lower-case words.  Windows of eight
-template words meet in a hash join.  Where enough of an item lines up with a
-document, the words behind the placeholders are compared: a re-parameterised
-question exchanges each value for the same other value everywhere.  All of it
-is built-in column functions.
+template words meet in a hash join; windows that are mostly placeholders, and
+items shorter than a window, meet by their plain words.  Where enough of an
+item lines up with a document, the words behind the placeholders are compared:
+each value is exchanged for the same other value everywhere.  All of it is built-in column functions.
 """
 
 from __future__ import annotations
@@ -16,10 +16,7 @@ from pyspark.sql import functions as F
 from barwise.sources.tables import read_table
 
 WINDOW = 8
-#: Document windows start at every fourth word, item windows at every word, so
-#: any shared run of ``WINDOW + STEP - 1`` words holds a common window.
-STEP = 4
-#: Words of a window that must not be placeholders.
+#: Windows with fewer words that are no placeholders are compared by their plain words.
 LITERAL = 5
 #: Item windows up to which their table is broadcast (some 100 MB).
 BROADCAST_WINDOWS = 1_000_000
@@ -34,6 +31,12 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"{_WHITE}+"), "")
 
 
+def _plain(text: Column) -> Column:
+    """Lower-case words without punctuation around them, one for each word of a text."""
+    bare = lambda word: F.btrim(word, F.lit(".,;:!?()[]\"'“”‘’«»"))
+    return F.transform(_words(F.lower(text)), lambda word: F.when(bare(word) == "", word).otherwise(bare(word)))
+
+
 def _template(text: Column) -> Column:
     """Template words of a text, one for each of its words.
 
@@ -48,8 +51,25 @@ def _template(text: Column) -> Column:
     return _words(F.lower(F.regexp_replace(text, rf"[.,;:!?)\"'\]](?<={_BLACK}.)[.,;:!?)\"'\]]*+(?!{_BLACK})", "")))
 
 
-def _window_hashes(step: int) -> Column:
-    return F.expr(f"if(size(template) < {WINDOW}, array(), transform(sequence(1, size(template) - {WINDOW - 1}, {step}), i -> xxhash64(slice(template, i, {WINDOW}))))")
+def _item_windows(items: DataFrame) -> DataFrame:
+    """Windows to look for: ``item_id, n, p, size, plain, h`` (``p`` from 0 in an item of ``n`` words)."""
+    literal = f"size(filter(slice(template, p + 1, {WINDOW}), w -> w not in ('0', '1', '2'))) >= {LITERAL}"
+    long = items.where(F.size("template") >= WINDOW).select("*", F.explode(F.expr(f"sequence(0, size(template) - {WINDOW})")).alias("p")).withColumn("size", F.lit(WINDOW)).withColumn("plain", ~F.expr(literal))
+    # The first word of an item may look like a name inside a document.
+    short = items.where(F.size("template").between(1, WINDOW)).select("*", F.lit(0).alias("p"), F.size("template").alias("size"), F.lit(True).alias("plain"))
+    h = F.expr("xxhash64(slice(if(plain, item_words, template), p + 1, size))")
+    return long.unionByName(short).select("item_id", F.size("template").alias("n"), "p", "size", "plain", h.alias("h")).distinct()
+
+
+def _text_windows(texts: DataFrame, plain_sizes: list[int]) -> DataFrame:
+    """Windows at every word of the texts: ``text_hash, k, plain, h``; plain ones only of the given sizes."""
+    hashes = F.expr(f"if(size(template) < {WINDOW}, array(), transform(sequence(1, size(template) - {WINDOW - 1}), i -> xxhash64(slice(template, i, {WINDOW}))))")
+    found = texts.select("text_hash", _template(F.col("text")).alias("template")).select("text_hash", F.posexplode(hashes).alias("k", "h")).withColumn("plain", F.lit(False))
+    for size in plain_sizes:
+        hashes = F.expr(f"if(size(words) < {size}, array(), transform(sequence(1, size(words) - {size - 1}), i -> xxhash64(slice(words, i, {size}))))")
+        more = texts.select("text_hash", _plain(F.col("text")).alias("words")).select("text_hash", F.posexplode(hashes).alias("k", "h"))
+        found = found.unionByName(more.withColumn("plain", F.lit(True)))
+    return found
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
@@ -58,33 +78,37 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     ``docs`` needs ``text``, ``benchmark`` needs ``item_id`` and ``text``.
     One row per distinct text (``text_hash`` is its xxhash64), item and place
     (``start``, in words) where the matching windows span at least
-    ``min_share`` of the item and exchanged values are consistent.  Null,
-    empty and short texts match nothing; repeated rows give the rows of one.
-    Shared runs of fewer than eleven words, and so shorter items, are not
-    looked for.
+    ``min_share`` of the item, and exchanged values are consistent.  Null and empty texts match nothing; repeated rows give the
+    rows of one.  Shared runs count from eight words on; items of up to eight
+    words are found where they stand whole, even those of a single word.
     """
     texts = docs.where("text is not null").select("text", F.xxhash64("text").alias("text_hash"))
-    items = benchmark.where("text is not null").select("item_id", _words(F.col("text")).alias("item_words"), _template(F.col("text")).alias("template")).distinct().checkpoint()
-    literal = F.expr(f"size(filter(slice(template, p + 1, {WINDOW}), w -> w not in ('0', '1', '2'))) >= {LITERAL}")
-    windows = items.select("item_id", F.size("template").alias("n"), "template", F.posexplode(_window_hashes(1)).alias("p", "h")).where(literal).select("item_id", "n", "p", "h").distinct().checkpoint()
+    items = benchmark.where("text is not null").select("item_id", _plain(F.col("text")).alias("item_words"), _template(F.col("text")).alias("template")).distinct().checkpoint()
+    windows = _item_windows(items).checkpoint()
+    plain_sizes = sorted(row["size"] for row in windows.where("plain").select("size").distinct().collect())
     if windows.count() <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
 
-    found = texts.select("text_hash", _template(F.col("text")).alias("template")).select("text_hash", F.posexplode(_window_hashes(STEP)).alias("k", "h"))
-    start = F.col("k") * STEP - F.col("p")
-    places = found.join(windows, "h").groupBy("text_hash", "item_id", start.alias("start"), "n").agg(((F.max("p") - F.min("p") + WINDOW) / F.first("n")).alias("share"))
-    places = places.where(F.col("share") >= min_share).drop("n").checkpoint()
+    # A run is a part of an item, from word ``low`` to before ``high``, at one offset in a text.
+    runs = _text_windows(texts, plain_sizes).join(windows, ["plain", "h"]).groupBy("text_hash", "item_id", "n", (F.col("k") - F.col("p")).alias("start"))
+    runs = runs.agg(F.min("p").alias("low"), F.max(F.col("p") + F.col("size")).alias("high"))
+    places = runs.groupBy("text_hash", "item_id", "n", F.col("start").alias("range")).agg(F.sort_array(F.collect_list(F.struct("start", "low", "high"))).alias("runs"))
+    covered = F.expr("size(array_distinct(flatten(transform(runs, r -> sequence(r.low, r.high - 1)))))")
+    places = places.select("text_hash", "item_id", "runs", (covered / F.col("n")).alias("share")).where(F.col("share") >= min_share).distinct().checkpoint()
 
     hashes = places.select("text_hash").distinct()
     if hashes.count() <= BROADCAST_WINDOWS:
         hashes = F.broadcast(hashes)
-    again = texts.join(hashes, "text_hash", "left_semi").dropDuplicates(["text_hash"]).select("text_hash", _words(F.col("text")).alias("words"), _template(F.col("text")).alias("doc_template"))
+    again = texts.join(hashes, "text_hash", "left_semi").dropDuplicates(["text_hash"]).select("text_hash", _plain(F.col("text")).alias("words"), _template(F.col("text")).alias("doc_template"))
+    pairs = F.expr("flatten(transform(runs, r -> transform(sequence(r.low, r.high - 1), i -> struct(i, r.start + i as at, exists(runs, s -> s.start <> r.start and s.low <= i and i < s.high) as twice))))")
+    # Where two runs overlap, a value has another number of words than in the item.
     slots = F.expr(
-        "transform(filter(sequence(0, size(template) - 1), i -> template[i] in ('0', '1', '2') and get(doc_template, start + i) = template[i]), "
-        "i -> struct(item_words[i] as here, words[start + i] as there))"
+        "array_distinct(transform(filter(pairs, x -> not x.twice and template[x.i] in ('0', '1', '2') and get(doc_template, x.at) = template[x.i]), "
+        "x -> struct(item_words[x.i] as here, words[x.at] as there)))"
     )
-    checked = places.join(again, "text_hash").join(items, "item_id").withColumn("slots", slots)
-    return checked.where("size(array_distinct(slots)) = size(array_distinct(slots.here))").select("text_hash", "item_id", "start", "share")
+    checked = places.join(again, "text_hash").join(items, "item_id").withColumn("pairs", pairs).withColumn("slots", slots)
+    checked = checked.where(F.expr("size(slots) = size(array_distinct(slots.here))"))
+    return checked.groupBy("text_hash", "item_id", F.expr("runs[0].start").alias("start")).agg(F.max("share").alias("share"))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:

@@ -124,6 +124,14 @@ def test_benchmark_items_with_exchanged_values(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (2, 7)]
 
 
+def test_short_and_arithmetic_benchmark_items(spark):
+    items = {1: "Compute 12 + 7 * 3 - 4 + 9 / 2 - 6 + 8", 2: "What is the capital of France?", 3: "Name all rivers that flow through both of these towns"}
+    rows = [(10 * i + k, f"{sentence(20 + k, k)} {text} {sentence(30, 20)}") for i, text in items.items() for k in range(1, 5)]
+    rows += [(90, items[1].replace("7", "5").replace("9", "1")), (91, items[2].replace("France", "Spain"))]
+    found = contaminated_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(list(items.items()), "item_id bigint, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(10 * i + k, i) for i in items for k in range(1, 5)]
+
+
 def test_packing_is_whole_and_gapless(docs):
     from tokenizers import Tokenizer
 
