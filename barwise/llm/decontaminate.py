@@ -18,6 +18,8 @@ from barwise.sources.tables import read_table
 WINDOW = 8
 #: Windows with fewer words that are no placeholders are compared by their plain words.
 LITERAL = 5
+#: Words that a copy may have more or fewer than the item up to some place, and still be one copy.
+SHIFT = 16
 #: Item windows up to which their table is broadcast (some 100 MB).
 BROADCAST_WINDOWS = 1_000_000
 
@@ -78,7 +80,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     ``docs`` needs ``text``, ``benchmark`` needs ``item_id`` and ``text``.
     One row per distinct text (``text_hash`` is its xxhash64), item and place
     (``start``, in words) where the matching windows span at least
-    ``min_share`` of the item, and exchanged values are consistent.  Null and empty texts match nothing; repeated rows give the
+    ``min_share`` of the item, words put in or left out between them
+    notwithstanding, and exchanged values are consistent.  Null and empty texts match nothing; repeated rows give the
     rows of one.  Shared runs count from eight words on; items of up to eight
     words are found where they stand whole, even those of a single word.
     """
@@ -92,7 +95,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     # A run is a part of an item, from word ``low`` to before ``high``, at one offset in a text.
     runs = _text_windows(texts, plain_sizes).join(windows, ["plain", "h"]).groupBy("text_hash", "item_id", "n", (F.col("k") - F.col("p")).alias("start"))
     runs = runs.agg(F.min("p").alias("low"), F.max(F.col("p") + F.col("size")).alias("high"))
-    places = runs.groupBy("text_hash", "item_id", "n", F.col("start").alias("range")).agg(F.sort_array(F.collect_list(F.struct("start", "low", "high"))).alias("runs"))
+    # Ranges of offsets overlap by half, so that offsets up to SHIFT apart share one.
+    near = F.explode(F.expr(f"array(floor(start / {SHIFT}), floor(start / {SHIFT}) - 1)")).alias("range")
+    places = runs.select("*", near).groupBy("text_hash", "item_id", "n", "range").agg(F.sort_array(F.collect_list(F.struct("start", "low", "high"))).alias("runs"))
     covered = F.expr("size(array_distinct(flatten(transform(runs, r -> sequence(r.low, r.high - 1)))))")
     places = places.select("text_hash", "item_id", "runs", (covered / F.col("n")).alias("share")).where(F.col("share") >= min_share).distinct().checkpoint()
 

@@ -132,6 +132,17 @@ def test_short_and_arithmetic_benchmark_items(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(10 * i + k, i) for i in items for k in range(1, 5)]
 
 
+def test_benchmark_items_with_words_put_in_or_left_out(spark):
+    words = sentence(40, 30).split()
+    named = "a train with Anna leaves the old station at noon and later in the evening Anna meets a very good friend there"
+    rows = [(1, " ".join(words[:15] + ["new"] + words[15:])), (2, " ".join(words[:14] + words[15:])), (4, " ".join(words[:10] + sentence(41, 30).split()))]
+    bench = spark.createDataFrame([(7, " ".join(words)), (8, named)], "item_id bigint, text string")
+    found = contaminated_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), bench, 0.8)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (2, 7)]
+    renamed = spark.createDataFrame([(3, named.replace("Anna", "Mary Ann"))], "doc_id bigint, text string")
+    assert [(r.doc_id, r.item_id) for r in contaminated_documents(renamed, bench).collect()] == [(3, 8)]
+
+
 def test_packing_is_whole_and_gapless(docs):
     from tokenizers import Tokenizer
 
