@@ -4,8 +4,9 @@ Texts become templates: numbers, names and units turn into typed
 placeholders, everything else into bare lower-case words.  Windows of eight
 template words meet in a hash join; windows that are mostly placeholders, and
 items shorter than a window, meet by their plain words.  Where enough of an
-item lines up with a document, the words behind the placeholders are compared:
-each value is exchanged for the same other value everywhere.  All of it is built-in column functions.
+item lines up with a document, the words themselves are compared: either
+enough of them are equal, or each value is exchanged for the same other value
+everywhere.  All of it is built-in column functions.
 """
 
 from __future__ import annotations
@@ -81,7 +82,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     One row per distinct text (``text_hash`` is its xxhash64), item and place
     (``start``, in words) where the matching windows span at least
     ``min_share`` of the item, words put in or left out between them
-    notwithstanding, and exchanged values are consistent.  Null and empty texts match nothing; repeated rows give the
+    notwithstanding, and as much is equal word for word or exchanged values are
+    consistent.  Null and empty texts match nothing; repeated rows give the
     rows of one.  Shared runs count from eight words on; items of up to eight
     words are found where they stand whole, even those of a single word.
     """
@@ -106,13 +108,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
         hashes = F.broadcast(hashes)
     again = texts.join(hashes, "text_hash", "left_semi").dropDuplicates(["text_hash"]).select("text_hash", _plain(F.col("text")).alias("words"), _template(F.col("text")).alias("doc_template"))
     pairs = F.expr("flatten(transform(runs, r -> transform(sequence(r.low, r.high - 1), i -> struct(i, r.start + i as at, exists(runs, s -> s.start <> r.start and s.low <= i and i < s.high) as twice))))")
+    equal = F.expr("size(array_distinct(transform(filter(pairs, x -> item_words[x.i] = get(words, x.at)), x -> x.i))) / size(item_words)")
     # Where two runs overlap, a value has another number of words than in the item.
     slots = F.expr(
         "array_distinct(transform(filter(pairs, x -> not x.twice and template[x.i] in ('0', '1', '2') and get(doc_template, x.at) = template[x.i]), "
         "x -> struct(item_words[x.i] as here, words[x.at] as there)))"
     )
-    checked = places.join(again, "text_hash").join(items, "item_id").withColumn("pairs", pairs).withColumn("slots", slots)
-    checked = checked.where(F.expr("size(slots) = size(array_distinct(slots.here))"))
+    checked = places.join(again, "text_hash").join(items, "item_id").withColumn("pairs", pairs).withColumn("equal", equal).withColumn("slots", slots)
+    checked = checked.where((F.col("equal") >= min_share) | F.expr("size(slots) = size(array_distinct(slots.here))"))
     return checked.groupBy("text_hash", "item_id", F.expr("runs[0].start").alias("start")).agg(F.max("share").alias("share"))
 
 

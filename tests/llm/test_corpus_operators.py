@@ -121,7 +121,7 @@ def test_benchmark_items_with_exchanged_values(spark):
     rows = [(1, "before that we saw " + item), (2, item.replace("Anna", "Berta").replace("30", "45")), (3, item.replace("with Anna", "with Clara")), (4, sentence(5, 50)), (5, None), (6, "")]
     bench = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id bigint, text string")
     found = contaminated_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), bench)
-    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (2, 7)]
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (2, 7), (3, 7)]
 
 
 def test_short_and_arithmetic_benchmark_items(spark):
