@@ -60,7 +60,11 @@ def resemblance(a: Column | str, b: Column | str) -> Column:
 
 
 def containment(a: Column | str, b: Column | str) -> Column:
-    """Share of the shingles of ``a`` that ``b`` has too, 0 to 1; null if ``a`` has none."""
+    """Share of the shingles of ``a`` that ``b`` has too, 0 to 1.
+
+    Null if ``a`` has none, or none small enough for the fingerprint of a far
+    longer ``b`` to tell.
+    """
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
     # Up to the last hash of a full fingerprint all hashes of its text are known.
     known = lambda x: F.when(F.size(x) == SIZE, F.try_element_at(x, F.lit(-1))).otherwise(F.lit((1 << 63) - 1))
