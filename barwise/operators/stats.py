@@ -32,6 +32,8 @@ ADF_SMALLP = (2.1659, 1.4412, 0.038269)
 ADF_LARGEP = (1.7339, 0.93202, -0.12745, -0.010368)
 # p-value at or below which a series is reported stationary.
 ADF_LEVEL = 0.05
+# A residual below this share of the differences' sum of squares is rounding: the fit is exact.
+EXACT_FIT = 1e-12
 
 
 def bad_price_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -219,7 +221,7 @@ def _solve_series(sums: list[np.ndarray], buckets: list[int], n: int, maxlag: in
         return best_p, None
     beta, ssr, xtx = res
     dof = (n - 1 - best_p) - (best_p + 2)
-    if dof <= 0 or ssr <= 0:
+    if dof <= 0 or ssr <= EXACT_FIT * refit[y, y]:
         return best_p, None
     cov = np.linalg.inv(xtx) * (ssr / dof)
     var = cov[1, 1]

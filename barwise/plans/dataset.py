@@ -42,22 +42,25 @@ def present_tickers(bars: DataFrame, tickers: Sequence[str], start: str | None,
 
 
 def resolve_indicators(
-    indicator_catalog: DataFrame, names: Sequence[str]
+    indicator_catalog: DataFrame, names: Sequence[str], latest: DataFrame, start: str | None, end: str | None
 ) -> list[tuple[int, str]]:
-    """``(code, requested name)`` for each name found exactly in the catalog.
+    """``(code, requested name)`` for each name found exactly in the catalog, with an observation in range.
 
-    A name without a series is reported and skipped.
+    Any other name is reported and skipped, so it removes no rows.
     """
     if not names:
         return []
-    rows = indicator_catalog.where(F.col("name").isin(list(names))).select("code", "name").collect()
+    observed = latest.where(in_range("ref_date", start, end)).select("code")
+    rows = (
+        indicator_catalog.where(F.col("name").isin(list(names))).select("code", "name").join(observed, "code", "left_semi").collect()
+    )
     codes = {r["name"]: int(r["code"]) for r in rows}
     out = []
     for name in names:
         if name in codes:
             out.append((codes[name], name))
         else:
-            log.warning("indicator %r is not available; skipped", name)
+            log.warning("indicator %r has no observations in range; skipped", name)
     return out
 
 
@@ -164,7 +167,7 @@ def build_main_dataset(
     else:
         aligned = tgt
         dates = tgt.select("date")
-    found = resolve_indicators(indicator_catalog, list(indicators))
+    found = resolve_indicators(indicator_catalog, list(indicators), latest, start, end)
     if found:
         ind = indicators_by_date(spark, dates, latest, found, start, end, daily_indicators)
         aligned = aligned.join(ind, "date", "left")
@@ -197,7 +200,7 @@ def build_panel_dataset(
         if t not in kept:
             log.warning("ticker %r has no bars; skipped", t)
     others = {t: name for t, name in others.items() if t in kept}
-    found = resolve_indicators(indicator_catalog, list(indicators))
+    found = resolve_indicators(indicator_catalog, list(indicators), latest, start, end)
     names = dict(indicator_names or {})
     market = assets_on_common_dates(bars, others, start, end)
     if found:

@@ -126,7 +126,7 @@ def build_market_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_main_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the aligned dataset, overwrite the copy saved under the target's name, read it."""
-    path = save_table(spark, base_dir, S.MARKET_INDEX_NAME, build_market_dataset(spark, base_dir))
+    path = save_table(spark, base_dir, S.MARKET_INDEX_NAME, lambda: build_market_dataset(spark, base_dir))
     df = spark.read.parquet(path)
     return df.select("date", *existing(df, MAIN_COLUMNS))
 
@@ -139,7 +139,7 @@ SELECT * FROM aligned WHERE {_not_null(['date', 'crude', 'Volume', 'mktx'])}
 
 def run_smoke_dataset_2023(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-year build of the crude future against the market index, saved under the target's name."""
-    df = build_main_dataset(
+    path = save_table(spark, base_dir, "crude", lambda: build_main_dataset(
         spark,
         daily_bars(spark, base_dir),
         latest_indicators(spark, base_dir),
@@ -149,9 +149,9 @@ def run_smoke_dataset_2023(spark: SparkSession, base_dir: str) -> DataFrame:
         {S.MARKET_INDEX: S.MARKET_INDEX_NAME},
         S.SMOKE_START,
         S.SMOKE_END,
-    )
-    path = save_table(spark, base_dir, "crude", df)
-    return spark.read.parquet(path).select("date", "crude", "Volume", "mktx")
+    ))
+    df = spark.read.parquet(path)
+    return df.select("date", *existing(df, ["crude", "Volume", "mktx"]))
 
 
 SERIES_RANGES_SQL = f"""
@@ -216,9 +216,11 @@ FROM r WINDOW w AS (ORDER BY date)
 
 
 def run_exog_lags(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = with_returns(main_dataset(spark, base_dir), {a: f"{a}_logreturns" for a in FEATURE_ASSETS})
+    df = main_dataset(spark, base_dir)
+    assets = existing(df, FEATURE_ASSETS)
+    df = with_returns(df, {a: f"{a}_logreturns" for a in assets})
     df = add_columns(df, [F.log(F.col("Volume")).alias("log_volume")])
-    cols = [f"{a}_logreturns" for a in FEATURE_ASSETS] + ["log_volume"]
+    cols = [f"{a}_logreturns" for a in assets] + ["log_volume"]
     out = add_lags(df, cols, list(S.FULL_LAGS), [], TIME)
     return out.select(TIME, *[f"{n}_lag_{k}" for n in cols for k in S.FULL_LAGS])
 
@@ -232,8 +234,10 @@ FROM main_dataset WINDOW w AS (ORDER BY date)
 
 
 def run_lagged_diffs(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = add_lagged_diffs(main_dataset(spark, base_dir), ["Selic", "cpi_index"], list(S.FULL_LAGS), [], TIME)
-    return out.select(TIME, *[f"diff_1_{n}_lag_{k}" for n in ("Selic", "cpi_index") for k in S.FULL_LAGS])
+    df = main_dataset(spark, base_dir)
+    names = existing(df, list(S.DATASET_INDICATORS))
+    out = add_lagged_diffs(df, names, list(S.FULL_LAGS), [], TIME)
+    return out.select(TIME, *[f"diff_1_{n}_lag_{k}" for n in names for k in S.FULL_LAGS])
 
 
 CHANGE_EVENTS_SQL = f"""
@@ -249,20 +253,22 @@ FROM e WINDOW w AS (ORDER BY date)
 
 
 def run_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = add_change_events(main_dataset(spark, base_dir), ["Selic"], list(S.FULL_LAGS), [], TIME)
-    return out.select(TIME, "Selic", "Selic_event", *[f"Selic_event_lag_{k}" for k in S.FULL_LAGS])
+    df = main_dataset(spark, base_dir)
+    rates = existing(df, ["Selic"])
+    out = add_change_events(df, rates, list(S.FULL_LAGS), [], TIME)
+    return out.select(TIME, *[n for r in rates for n in (r, f"{r}_event", *[f"{r}_event_lag_{k}" for k in S.FULL_LAGS])])
 
 
 def _returns_of_main(df: DataFrame) -> DataFrame:
-    prices = {"mktx": "log_return", **{a: f"{a}_logreturns" for a in FEATURE_ASSETS}}
+    prices = {"mktx": "log_return", **{a: f"{a}_logreturns" for a in existing(df, FEATURE_ASSETS)}}
     return with_returns(df, prices)
 
 
 def run_vol_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volatility block of the market index against glbx, crude and fx."""
     df = _returns_of_main(main_dataset(spark, base_dir))
-    feats = [f"{a}_logreturns" for a in FEATURE_ASSETS]
-    out = add_vol_features(df, "log_return", feats, list(S.WINDOWS), [], TIME)
+    feats = existing(df, [f"{a}_logreturns" for a in FEATURE_ASSETS])
+    out = add_vol_features(df, "log_return", feats, list(S.WINDOWS), [], TIME, allow_no_features=True)
     return out.select(TIME, *out.columns[len(df.columns):])
 
 
@@ -273,11 +279,12 @@ def adf_input(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main series of the dataset (returns, vix, log volume, policy rate), first row dropped."""
     df = _returns_of_main(main_dataset(spark, base_dir))
     df = add_columns(df, [F.log(F.col("Volume")).alias("log_volume"), F.row_number().over(order_window([], TIME)).alias("__row")])
-    return df.where(F.col("__row") > 1).select(TIME, *ADF_SERIES)
+    return df.where(F.col("__row") > 1).select(TIME, *existing(df, ADF_SERIES))
 
 
 def run_adf_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    report = adf_columns(adf_input(spark, base_dir), ADF_SERIES, TIME)
+    df = adf_input(spark, base_dir)
+    report = adf_columns(df, existing(df, ADF_SERIES), TIME)
     return report.select("series", "statistic", "p_value", "stationarity")
 
 
@@ -315,20 +322,20 @@ def build_equity_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_main_dataset_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the equity panel, overwrite it partitioned by ticker, read it back."""
-    path = save_table(spark, base_dir, "equity_panel", build_equity_panel(spark, base_dir), ("ticker",))
+    path = save_table(spark, base_dir, "equity_panel", lambda: build_equity_panel(spark, base_dir), ("ticker",))
     df = spark.read.parquet(path)
     return df.select(*existing(df, PANEL_COLUMNS))
 
 
 def _panel_returns(df: DataFrame) -> DataFrame:
-    prices = {"price": "log_return", **{a: f"{a}_logreturns" for a in PANEL_ASSETS}}
+    prices = {"price": "log_return", **{a: f"{a}_logreturns" for a in existing(df, PANEL_ASSETS)}}
     return with_returns(spread_by(df, ["ticker"]), prices, ["ticker"])
 
 
 def run_rolling_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per equity: return correlations with the four market returns and among them."""
     df = _panel_returns(panel_dataset(spark, base_dir))
-    feats = [f"{a}_logreturns" for a in PANEL_ASSETS]
+    feats = existing(df, [f"{a}_logreturns" for a in PANEL_ASSETS])
     specs = correlation_specs("log_return", feats, list(S.WINDOWS))
     out = add_rolling(df, specs, ["ticker"], TIME)
     return out.select("ticker", TIME, *[s.name for s in specs])
@@ -353,16 +360,17 @@ def run_panel_adf_report(spark: SparkSession, base_dir: str) -> DataFrame:
             F.row_number().over(order_window(["ticker"], TIME)).alias("__row"),
         ],
     )
-    df = df.where(F.col("__row") > 1).select("ticker", TIME, *PANEL_ADF_SERIES)
-    report = adf_columns(df, PANEL_ADF_SERIES, TIME, keys=["ticker"])
+    names = existing(df, PANEL_ADF_SERIES)
+    df = df.where(F.col("__row") > 1).select("ticker", TIME, *names)
+    report = adf_columns(df, names, TIME, keys=["ticker"])
     return report.select("ticker", "series", "n", "used_lag", "statistic", "p_value", "stationarity")
 
 
 def run_vol_features_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volatility block of every equity against the four market returns."""
     df = _panel_returns(panel_dataset(spark, base_dir))
-    feats = [f"{a}_logreturns" for a in PANEL_ASSETS]
-    out = add_vol_features(df, "log_return", feats, list(S.WINDOWS), ["ticker"], TIME, clustered=True)
+    feats = existing(df, [f"{a}_logreturns" for a in PANEL_ASSETS])
+    out = add_vol_features(df, "log_return", feats, list(S.WINDOWS), ["ticker"], TIME, allow_no_features=True, clustered=True)
     return out.select("ticker", TIME, *out.columns[len(df.columns):])
 
 
@@ -483,8 +491,9 @@ def run_eda_report(spark: SparkSession, base_dir: str) -> DataFrame:
     features = full_features(dataset)
     feat_path = save_dataset(features, out, "features")
     features = spark.read.parquet(feat_path)
-    ranges = series_ranges(features, ADF_SERIES, TIME)
-    report = adf_columns(features, ADF_SERIES, TIME)
+    names = existing(features, ADF_SERIES)
+    ranges = series_ranges(features, names, TIME)
+    report = adf_columns(features, names, TIME)
     return ranges.join(report, "series", "left").select(
         "series", "first_date", "last_date", "min_value", "max_value", "rows", "n", "used_lag",
         "statistic", "p_value", "stationarity",

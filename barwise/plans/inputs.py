@@ -8,6 +8,7 @@ to the columns and rows the job uses.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +36,12 @@ _REFRESHED: dict[tuple[str, str, str], tuple[str, str]] = {}
 
 
 def refresh_bar_table(spark: SparkSession, base_dir: str, interval: str = "1d") -> str:
-    """Rewrite the current bar table of ``base_dir`` (partitioned by ticker); return its path."""
-    path = output_dir(spark, base_dir, f"current_bars_{interval}")
+    """Write the current bar table of ``base_dir`` (partitioned by ticker) to a new folder; return its path."""
+    state = input_state(spark, base_dir)  # of what is read: input that arrives meanwhile counts as a change
+    path = new_output_dir(spark, base_dir, f"current_bars_{interval}")
     bars = current_bars(raw(spark, base_dir, "bars_raw"), raw(spark, base_dir, "bar_fetches"), interval)
     write_bar_table(bars, path)
-    _REFRESHED[(spark.sparkContext.applicationId, base_dir.rstrip("/"), interval)] = (path, input_state(spark, base_dir))
+    _REFRESHED[(spark.sparkContext.applicationId, base_dir.rstrip("/"), interval)] = (path, state)
     return path
 
 
@@ -65,17 +67,19 @@ _SAVED: dict[tuple[str, str, str], tuple[str, str]] = {}
 
 
 def save_table(
-    spark: SparkSession, base_dir: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()
+    spark: SparkSession, base_dir: str, name: str, build: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()
 ) -> str:
-    """Overwrite the dataset ``name`` derived from ``base_dir``; return its path."""
-    path = output_dir(spark, base_dir, "datasets", name)
+    """Write the dataset ``name`` derived from ``base_dir`` to a new folder; return its path."""
+    state = input_state(spark, base_dir)
+    path = new_output_dir(spark, base_dir, "datasets", name)
+    df = build()
     if partition_by:
         df = spread_by(df, list(partition_by))
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _SAVED[(spark.sparkContext.applicationId, base_dir.rstrip("/"), name)] = (path, input_state(spark, base_dir))
+    _SAVED[(spark.sparkContext.applicationId, base_dir.rstrip("/"), name)] = (path, state)
     return path
 
 
@@ -95,7 +99,7 @@ def saved_table(
     path, state = _SAVED.get(key, (None, None))
     if path is None or state != input_state(spark, base_dir):
         try:
-            path = save_table(spark, base_dir, name, build(), partition_by)
+            path = save_table(spark, base_dir, name, build, partition_by)
         except RuntimeError:
             return build()
     df = spark.read.parquet(path)
@@ -115,6 +119,14 @@ def latest_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_indicator_values(raw(spark, base_dir, "indicator_obs"), raw(spark, base_dir, "indicator_catalog"))
 
 
+def new_output_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """A folder below :func:`output_dir` for one version of a table.
+
+    Every version has its own, so results taken from an earlier one stay readable.
+    """
+    return output_dir(spark, base_dir, *parts, uuid.uuid4().hex)
+
+
 def output_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """Folder for tables written from the raw tables in ``base_dir``.
 
