@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -19,7 +20,7 @@ from barwise.llm.quality_model import classify_quality
 from barwise.llm.quality_rules import ablation, accepted, passes, rule_ledger
 from barwise.llm.storage import new_folder
 from barwise.llm.token_counts import count_tokens, lines_of
-from barwise.llm.warc import page_records, read_archives, write_archives
+from barwise.llm.warc import archived_pages, index_archives, page_records, read_archives, write_archives
 
 DOCS = "doc_id bigint, text string, n_words string, component_id string"
 
@@ -178,6 +179,17 @@ def test_archives_give_back_every_payload(spark):
     assert sorted(r.payload for r in read_archives(spark, path).collect()) == sorted(["", *(h or "" for i, _, h in pages if i != 3)])
 
 
+def test_archive_index_describes_every_page(spark):
+    version = "WARC/1.1\r\n"
+    texts = [f"{version}Content-Length: -37\r\n\r\n", f"{version}Content-Length: 3\r\n\r\nabc\r\n\r\n{version}", f"x{version}Content-Length: 99999\r\n\r\n", "", None, "é" * 700, "é" * 700, "b" * 1000, "short", "short"]
+    pages = [(i, "u", t) for i, t in enumerate(texts)]
+    path = new_folder(spark, "test")
+    write_archives(page_records(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)), path)
+    found = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in archived_pages(index_archives(spark, path)).collect()}
+    data = [(t or "").encode() for t in texts]
+    assert found == {i: (len(d), hashlib.sha1(d).hexdigest(), *(("revisit", 6) if i == 5 else ("response", None))) for i, d in enumerate(data)}
+
+
 def test_main_text_leaves_the_frame_out(spark):
     html = "<nav><a href=x>Menu</a></nav><div class='ad'>Buy it now</div><article><h1>A &amp; B</h1><script>var t='</p>'</script><p>Some  text\n here.<p>The end.</article><div id=comments><p>I was first</div><footer>Imprint</footer>"
     rows = extract_main_text(spark.createDataFrame([(1, "u", html), (2, None, None)], "page_id bigint, url string, html string")).orderBy("page_id").collect()
