@@ -12,6 +12,7 @@ import datetime as dt
 import logging
 import posixpath
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,10 @@ from barwise.sources.indicators import POLICY_RATE
 log = logging.getLogger(__name__)
 
 
+class MissingTarget(ValueError):
+    """The target of a dataset has no bars in its range."""
+
+
 def present_tickers(bars: DataFrame, tickers: Sequence[str], start: str | None, end: str | None) -> list[str]:
     """Requested tickers that have at least one bar in range (a short list)."""
     rows = (
@@ -144,12 +149,12 @@ def build_main_dataset(
 
     Target rows need a volume above 0; other assets keep only common dates;
     indicators are attached as of each date.  Rows with a null or NaN anywhere
-    are dropped.  Raises ``ValueError`` when the target has no bars; a missing
+    are dropped.  Raises :class:`MissingTarget` when the target has no bars; a missing
     other ticker or indicator is reported and skipped.
     """
     present = present_tickers(bars, [target, *others], start, end)
     if target not in present:
-        raise ValueError(f"target {target!r} has no bars in range")
+        raise MissingTarget(f"target {target!r} has no bars in range")
     kept = [t for t in others if t in present]
     for t in others:
         if t not in kept:
@@ -216,6 +221,45 @@ def build_panel_dataset(
     return drop_incomplete(panel.select(*[c(n) for n in cols]))
 
 
+@dataclass(frozen=True)
+class Request:
+    """One dataset to build: a target, other assets (ticker to name), indicators and a range."""
+
+    name: str
+    target: str
+    target_name: str
+    others: Mapping[str, str]
+    indicators: Sequence[str]
+    start: str
+    end: str
+
+
+def build_requested(
+    spark: SparkSession, bars: DataFrame, latest: DataFrame, indicator_catalog: DataFrame, requests: Sequence[Request]
+) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """The datasets of several requests in one long table, and what could not be served.
+
+    The table has one row per ``request``, ``date`` and ``series`` with its
+    ``value``.  The report lists ``(request, series)`` for every skipped series,
+    and for the target of a failed request, which gives no rows and leaves the
+    others untouched.
+    """
+    table = spark.createDataFrame([], "request string, date date, series string, value double")
+    missing = []
+    for r in requests:
+        try:
+            df = build_main_dataset(spark, bars, latest, indicator_catalog, r.target, r.target_name, r.others, r.start, r.end, r.indicators)
+        except MissingTarget:
+            log.warning("request %r failed: target %r has no bars in range", r.name, r.target)
+            missing.append((r.name, r.target_name))
+            continue
+        missing += [(r.name, n) for n in (*r.others.values(), *r.indicators) if n not in df.columns]
+        series = [n for n in df.columns if n != "date"]
+        long = df.select("date", *[c(n).cast("double").alias(n) for n in series]).unpivot("date", series, "series", "value")
+        table = table.unionByName(long.withColumn("request", F.lit(r.name)))
+    return table, missing
+
+
 def save_dataset(df: DataFrame, out_dir: str, name: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
     """Overwrite the saved dataset ``{out_dir}/{name}`` (date first) and return its path."""
     path = posixpath.join(out_dir, name)

@@ -19,7 +19,7 @@ from barwise.operators.windows import add_change_events, add_columns, add_lagged
 from barwise.operators.rolling import add_rolling
 from barwise.plans import scenarios as S
 from barwise.plans.bar_jobs import CURRENT_BARS_CTE
-from barwise.plans.dataset import build_main_dataset, build_panel_dataset, save_dataset
+from barwise.plans.dataset import Request, build_main_dataset, build_panel_dataset, build_requested, save_dataset
 from barwise.plans.features import add_vol_features, build_all_features
 from barwise.plans.indicator_jobs import LATEST_CTE
 from barwise.plans.inputs import daily_bars, latest_indicators, output_dir, raw, save_table, saved_table
@@ -499,3 +499,17 @@ def run_eda_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "statistic", "p_value", "stationarity",
     )
 
+
+#: Datasets built together; some name series that do not exist, as users do.
+REQUESTS = (
+    Request("A", S.MARKET_INDEX, "index", {"^GLBX": "global", "NONE9.SA": "ghost"}, ("Selic", "no_such_series"), S.DATASET_START, S.DATASET_END),
+    Request("B", "CRD=F", "crude", {S.MARKET_INDEX: "index", S.VOLATILITY_INDEX: "vix"}, ("cpi_index",), S.HISTORY_START, S.HISTORY_END),
+    Request("C", "NONE9.SA", "ghost", {S.MARKET_INDEX: "index"}, (), S.HISTORY_START, S.HISTORY_END),
+)
+
+
+def run_requested_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The datasets of all requests in one long table; what is missing is reported and skipped."""
+    table, missing = build_requested(spark, daily_bars(spark, base_dir), latest_indicators(spark, base_dir), raw(spark, base_dir, "indicator_catalog"), REQUESTS)
+    log.warning("not served: %s", ", ".join(f"{series} of request {name}" for name, series in missing) or "nothing")
+    return table

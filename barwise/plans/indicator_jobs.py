@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.operators.align import asof_join, month_end_resample
@@ -158,3 +158,38 @@ def run_indicator_change_events(spark: SparkSession, base_dir: str) -> DataFrame
     """Per series, 1 on trading days whose aligned value differs from the previous day's."""
     days = run_indicators_on_trading_days(spark, base_dir)
     return days.select("*", change_event_col("value", ["code"], "date").alias("event"))
+
+
+INDICATORS_AS_PUBLISHED_SQL = f"""
+WITH {CURRENT_BARS_CTE},
+dates AS (SELECT date FROM current_bars WHERE ticker = '^MKTX'),
+known AS (
+    SELECT d.date, o.*, row_number() OVER (PARTITION BY d.date, o.code ORDER BY o.ref_date DESC, o.published_at DESC,
+                                           (o.value IS NOT NULL) DESC, o.value DESC) AS rn
+    FROM dates d JOIN indicator_obs o ON o.published_at < d.date
+)
+SELECT d.date, c.code, c.name, k.value, k.ref_date, k.published_at
+FROM dates d CROSS JOIN indicator_catalog c LEFT JOIN known k ON k.date = d.date AND k.code = c.code AND k.rn = 1
+"""
+
+
+def indicators_as_published(dates: DataFrame, observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every catalog series on every date, as it was known when that date began.
+
+    Of the observations published before the date, the one with the latest
+    reference date counts, in its latest release.  What is known changes only
+    on the day after a publication, so later releases change no earlier row.
+    """
+    release = F.struct("ref_date", "published_at", F.col("value").isNotNull().alias("has_value"), "value")
+    daily = observations.groupBy("code", F.date_add(F.to_date("published_at"), 1).alias("known_from")).agg(F.max(release).alias("best"))
+    so_far = Window.partitionBy("code").orderBy("known_from").rowsBetween(Window.unboundedPreceding, 0)
+    known = daily.select("code", "known_from", F.max("best").over(so_far).alias("best"))
+    known = known.select("code", "known_from", "best.value", "best.ref_date", "best.published_at")
+    series = catalog.select("code", "name")
+    grid = asof_join(dates, known.join(series, "code", "left_semi"), "date", "known_from", ["value", "ref_date", "published_at"], by=["code"], series=series)
+    return grid.join(series, "code").select("date", "code", "name", "value", "ref_date", "published_at")
+
+
+def run_indicators_as_published(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Macro values that were already published on each trading date of the market index."""
+    return indicators_as_published(market_dates(spark, base_dir), raw(spark, base_dir, "indicator_obs"), raw(spark, base_dir, "indicator_catalog"))

@@ -13,10 +13,10 @@ cheap, and files spread over all tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import spread_by
+from barwise.functions.columns import normalize_ticker, null_if_nan, spread_by
 
 # CSV header names of the bar fields and the typed column each fills.
 FIELDS = (
@@ -112,6 +112,43 @@ def write_ingested(bars: DataFrame, quarantine: DataFrame, bars_path: str, quara
     quarantine.write.mode("overwrite").parquet(quarantine_path)
 
 
+def read_stored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole CSV files below ``folder``: ``path, body``.
+
+    Files that lie in folders named ``path=...`` keep that path.
+    """
+    files = spark.read.text(folder, wholetext=True)
+    path = F.col("path").cast("string") if "path" in files.columns else F.col("_metadata.file_path")
+    return files.select(path.alias("path"), F.col("value").alias("body"))
+
+
+def audit_stored_files(files: DataFrame, current: DataFrame) -> DataFrame:
+    """Compare stored CSV files (``path, body``) with the current bars, one row per file.
+
+    ``rows`` counts the file's dates, ``unknown`` those without a current bar,
+    ``revised`` those with another adjusted close, and ``missing`` the current
+    bars between its first and last date that it lacks.  A ``stale`` file needs
+    a new download.  File names hold tickers without ``^`` and with ``_`` for
+    ``=``; of several tickers that fit, the alphabetically first counts.
+    """
+    current = current.select("ticker", "date", null_if_nan(F.col("adj_close")).alias("current_close"))
+    names = current.groupBy(F.translate("ticker", "=^", "_").alias("stored")).agg(F.min("ticker").alias("known"))
+    stored = normalize_ticker(ticker_from_path(F.col("path"))).alias("stored")
+    tickers = files.select("path", stored).join(names, "stored", "left").select("path", F.coalesce("known", "stored").alias("ticker"))
+    bars = ingest_bar_files(files)[0].select("path", "date", null_if_nan(F.col("adj_close")).alias("stored_close"), F.lit(True).alias("is_stored"))
+    ranges = bars.groupBy("path").agg(F.min("date").alias("first"), F.max("date").alias("last")).join(tickers, "path")
+    expected = ranges.join(current, "ticker").where("date between first and last").select("path", "date", "current_close", F.lit(True).alias("is_current"))
+    both = bars.join(expected, ["path", "date"], "full")
+    counts = both.groupBy("path").agg(
+        F.count("is_stored").alias("rows"),
+        F.count_if(F.col("is_current").isNull()).alias("unknown"),
+        F.count_if(F.expr("is_stored and is_current and not stored_close <=> current_close")).alias("revised"),
+        F.count_if(F.col("is_stored").isNull()).alias("missing"),
+    )
+    found = tickers.join(counts, "path", "left").na.fill(0, ["rows", "unknown", "revised", "missing"])
+    return found.select("path", "ticker", "rows", "unknown", "revised", "missing", F.expr("rows = 0 or revised > 0 or missing > 0").alias("stale"))
+
+
 def read_bar_csv(spark, paths: str | list[str]) -> DataFrame:
     """Read stored CSV bar files from files or folders.
 

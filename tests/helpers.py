@@ -19,9 +19,9 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_integer_dtype(s):
             df[col] = s.astype("Int64")
         elif pd.api.types.is_datetime64_any_dtype(s):
-            df[col] = s.astype("datetime64[us]").astype(str)
+            df[col] = s.astype("datetime64[us]").astype(str).where(s.notna(), None)
         else:
-            df[col] = s.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else str(v))
+            df[col] = s.map(lambda v: None if pd.isna(v) else str(v))
     df = df.astype(object).where(pd.notna(df), None)
     order = list(df.columns)
     return df.sort_values(order, key=lambda s: s.map(lambda v: (v is None, str(v)))).reset_index(drop=True)
