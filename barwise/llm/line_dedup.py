@@ -1,9 +1,9 @@
 """Removing repeated lines from a corpus, exact or with one word changed.
 
-Two lines count as equal when deleting at most one word from each makes them
+Two lines count as equal when one word changed, added or left out makes them
 equal.  Lines that could have such a partner emit all their one-word deletions
-as hashed keys; lines that share a key meet its earliest line, and the edit
-distance confirms the match.  The earliest line stays.  Everything runs as
+as hashed keys; lines that share a key meet its earliest line, and an edit
+distance of at most one word confirms the match.  The earliest line stays.  Everything runs as
 built-in column functions.
 """
 
@@ -46,6 +46,17 @@ def _ends() -> Column:
     return F.expr(f"if(length(line) < {MIN_CHARS} or words < {FEW_WORDS}, cast(array() as array<bigint>), {ends})")
 
 
+def _one_word_apart(a: str, b: str) -> Column:
+    """Whether the word sequences of two lines differ by at most one word changed, added or left out.
+
+    Then all other words stand before or after it, in both lines.
+    """
+    x, y = (F.split(line, r"[\x20\x09-\x0D]+") for line in (a, b))
+    longer = F.greatest(F.size(x), F.size(y))
+    equal = lambda v, w: F.coalesce(F.nullif(F.array_position(F.zip_with(v, w, lambda i, j: i.eqNullSafe(j)), F.lit(False)), F.lit(0)) - 1, longer)
+    return (F.abs(F.size(x) - F.size(y)) <= 1) & (equal(x, y) + equal(F.reverse(x), F.reverse(y)) >= longer - 1)
+
+
 def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Hashes ``h`` of lines with an earlier line that differs by one word.
 
@@ -68,9 +79,7 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     first = keys.groupBy("key").agg(F.min(F.struct("doc", "n", "h")).alias("first"), F.count("*").alias("lines")).where("lines > 1")
     pairs = keys.join(first, "key").where("h <> first.h").select("h", F.col("first.h").alias("earlier")).distinct()
     here, there = texts.select("h", F.col("line").alias("a")), texts.select(F.col("h").alias("earlier"), F.col("line").alias("b"))
-    longest = "array_max(transform(split(concat(a, ' ', b), '[\\\\x20\\\\x09-\\\\x0D]+'), x -> length(x)))"
-    distance = F.expr(f"levenshtein(a, b, 2 * {longest} + 2)")
-    return pairs.join(here, "h").join(there, "earlier").where(distance >= 0).select("h").distinct()
+    return pairs.join(here, "h").join(there, "earlier").where(_one_word_apart("a", "b")).select("h").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -95,12 +104,12 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     text are one document and keep the same lines; a null id comes last.
     A column of ``docs`` named ``n_removed`` is replaced.
     """
-    found = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "numbers")
+    found = repeated_lines(docs).select(F.col("doc_id").alias("_repeated_id"), F.col("text_hash").alias("_repeated_hash"), F.col("numbers").alias("_repeated_lines"))
     docs = docs.drop("n_removed")
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("numbers", i)), "\n")
-    text = F.when(F.col("numbers").isNull(), F.col("text")).otherwise(left)
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns], F.greatest(F.size("numbers"), F.lit(0)).alias("n_removed"))
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_repeated_id")) & (F.xxhash64(docs["text"]) == F.col("_repeated_hash")), "left")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_repeated_lines", i)), "\n")
+    text = F.when(F.col("_repeated_lines").isNull(), F.col("text")).otherwise(left)
+    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns], F.greatest(F.size("_repeated_lines"), F.lit(0)).alias("n_removed"))
 
 
 def documents_with_own_lines(docs: DataFrame) -> DataFrame:

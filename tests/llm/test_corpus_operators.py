@@ -84,6 +84,18 @@ def test_lines_keep_the_earliest(spark):
     assert found == {1: rows[1][1], 2: "short", 3: "own line that nobody else in this table has written", 4: None, 5: ""}
 
 
+def test_lines_with_other_words_in_other_places_stay(spark):
+    lines = [
+        "Winners were the Leopards, the Elephants, the Hummingbirds",
+        "Winners were the Elephants, the Leopards, the Hummingbirds",
+        "Winners were the Leopards, the Elephants, the Hummingbirds and others",
+        "Winners were the Leopards, the Elephants, the brave Hummingbirds",
+        "the Winners were Leopards, the Elephants, the Hummingbirds",
+    ]
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(lines)], "doc_id bigint, text string, numbers string")
+    assert {r.doc_id: r.text for r in without_repeated_lines(df).collect()} == {i: "" if i == 3 else t for i, t in enumerate(lines)}
+
+
 def test_short_lines_go_when_repeated(spark):
     rows = [(1, "Released under the MIT License.\n}\n\n1.\nHome"), (2, "own words\nReleased under the MIT License.\n}\n\n1.\nHome")]
     found = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
