@@ -10,7 +10,7 @@ import regex
 from pyspark import SparkFiles
 
 #: Words remembered per worker before the memory is emptied.
-MAX_WORDS = 1_500_000
+MAX_WORDS = 400_000
 
 #: Control characters, and letters whose lower case depends on their neighbours or has two characters:
 #: such texts, and those that may hold special tokens, go through the tokenizer as they are.
