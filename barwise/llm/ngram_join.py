@@ -24,7 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.llm.components import connected_components
@@ -143,8 +143,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
     pairs = _close_by_signature(pairs, sets, percent).checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = sets.select("set_id", "doc_id").join(ids, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct().checkpoint()
-    few = wanted.count() <= BROADCAST_IDS
-    texts = docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
+    texts = docs.select("doc_id", "text").join(_small(wanted), "doc_id", "left_semi")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,6 +170,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _small(ids: DataFrame) -> DataFrame:
+    """``ids``, stored before, marked for broadcast if they have at most ``BROADCAST_IDS`` rows."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _least_difference(a: str, b: str, kind: str) -> F.Column:
     return reduce(lambda x, y: x + y, [F.bit_count(F.col(f"{a}.{kind}{i}").bitwiseXOR(F.col(f"{b}.{kind}{i}"))) for i in range(_WORDS)])
 
@@ -187,8 +191,10 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     classes = sets.where("set_id is not null and size(keys) > 0").dropDuplicates(["set_id"])
     entries = classes.select("set_id", "rare", F.explode(F.arrays_zip(F.col("keys").alias("key"), F.expr("concat(array(0L), slice(keys, 1, size(keys) - 1))").alias("before"))).alias("e")).select("set_id", "rare", "e.key", "e.before")
     centrality = F.col("rare").cast("bigint") * (1 << 40) + F.col("set_id").bitwiseAND((1 << 40) - 1)
-    centres = entries.groupBy("key").agg(F.count("*").alias("n"), F.min_by("set_id", centrality).alias("centre")).where("n > 1").drop("n")
-    members = saved(entries.drop("rare").join(centres, "key"), "index-entries")
+    # Most keys occur once; one shuffle finds the others and their centres.
+    same_key = Window.partitionBy("key")
+    met = entries.withColumns({"n": F.count("*").over(same_key), "centre": F.min_by("set_id", centrality).over(same_key)})
+    members = saved(met.where("n > 1").drop("rare", "n"), "index-entries")
 
     features = classes.select("set_id", "n_shingles", "rare", *_SIGNATURES)
     a, b = features.alias("a"), features.alias("b")
@@ -198,11 +204,11 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     links = _verified(pairs, docs, sets, width, percent).checkpoint()
 
     found = connected_components(links).checkpoint()
-    label = lambda name, node: found.select(F.col("node").alias(node), F.col("component").alias(name))
+    label = lambda name, node: _small(found).select(F.col("node").alias(node), F.col("component").alias(name))
     placed = members.join(label("own", "set_id"), "set_id", "left").join(label("central", "centre"), "centre", "left")
     placed = placed.select("key", "before", "set_id", F.coalesce("own", "set_id").alias("own"), F.coalesce("central", "centre").alias("central"))
-    open_keys = placed.where("own <> central").select("key").distinct()
-    rows = saved(placed.join(open_keys, "key", "left_semi").join(features, "set_id"), "open-entries")
+    open_keys = placed.where("own <> central").select("key").distinct().checkpoint()
+    rows = saved(placed.join(_small(open_keys), "key", "left_semi").join(features, "set_id"), "open-entries")
     a, b = rows.where("own <> central").alias("a"), rows.alias("b")
     least = F.when(F.col("a.key") < 0, F.col("a.rare") + F.col("b.rare") + _least_difference("a", "b", "common")).otherwise(_least_difference("a", "b", "whole"))
     rest = a.join(
@@ -245,9 +251,9 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     groups = _grouped(docs, width, percent)
     group = F.coalesce("component", F.xxhash64("doc_id", "text_hash"))
     kept = groups.groupBy(group.alias("component")).agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select(F.col("k.doc_id").alias("_id"), F.col("k.text_hash").alias("_hash")).distinct()
-    rows = docs.withColumn("_text_hash", F.xxhash64("text"))
-    same = rows["doc_id"].eqNullSafe(kept["_id"]) & (rows["_text_hash"] == kept["_hash"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    rows = docs.withColumn("_own_text_hash", F.xxhash64("text"))
+    same = rows["doc_id"].eqNullSafe(kept["_id"]) & (rows["_own_text_hash"] == kept["_hash"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_own_text_hash"]).drop("_own_text_hash")
 
 
 def run_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
