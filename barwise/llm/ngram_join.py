@@ -19,6 +19,7 @@ signatures inside the join and then verified on the whole texts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -56,6 +57,15 @@ def _combination_size(percent: int) -> int:
     return max(1, min(n // (_most_differing(n, percent) + 1) for n in range(first, 60 * first)))
 
 
+def _small_bytes(cells: np.ndarray) -> bytes:
+    """Counters as compressed bytes; equal places of all numbers lie together, so that small ones take little."""
+    return zlib.compress(cells.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _counters(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
     """Occurrences of shingles over all ``texts`` (column ``text``), in ``CELLS`` shared counters."""
 
@@ -64,10 +74,11 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             for text in batch.column(0):
                 np.add.at(cells, (shingle_set(text.as_py(), width) % np.uint64(CELLS)).astype(np.int64), 1)
-        yield pa.RecordBatch.from_pydict({"cells": [cells.astype(np.int64).tobytes()]}, pa.schema([("cells", pa.binary())]))
+        yield pa.RecordBatch.from_pydict({"cells": [_small_bytes(cells)]}, pa.schema([("cells", pa.binary())]))
 
-    parts = texts.select("text").mapInArrow(count, "cells binary").rdd.map(lambda row: np.frombuffer(row.cells, np.int64))
-    return parts.treeReduce(np.add, 3) if parts.getNumPartitions() else np.zeros(CELLS, np.int64)
+    # Counters travel compressed: at the end some of them meet in the driver.
+    parts = texts.select("text").mapInArrow(count, "cells binary").rdd.map(lambda row: bytes(row.cells))
+    return _counters(parts.treeReduce(lambda a, b: _small_bytes(_counters(a) + _counters(b)), 3)) if parts.getNumPartitions() else np.zeros(CELLS, np.int64)
 
 
 def _long_set(percent: int) -> int:
