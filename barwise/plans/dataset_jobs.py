@@ -387,7 +387,7 @@ def full_features(dataset: DataFrame, drop_warmup: bool = True) -> DataFrame:
         lags=list(S.FULL_LAGS),
         time_col=TIME,
         event_cols=existing(dataset, ["Selic"]),
-        on_bad_prices="null",
+        on_bad_prices="drop",
         drop_warmup=drop_warmup,
     )
 
@@ -421,7 +421,7 @@ def run_features_medium_scenario(spark: SparkSession, base_dir: str) -> DataFram
     )
     return build_all_features(
         df, "mktx", ["glbx", "crude"], volume_col="Volume", vix_col="vix",
-        windows=list(S.WINDOWS), lags=list(S.MEDIUM_LAGS), time_col=TIME, on_bad_prices="null",
+        windows=list(S.WINDOWS), lags=list(S.MEDIUM_LAGS), time_col=TIME, on_bad_prices="drop",
     )
 
 
@@ -439,7 +439,7 @@ def run_target_only_features(spark: SparkSession, base_dir: str) -> DataFrame:
         S.HISTORY_END,
     )
     return build_all_features(
-        df, "mktx", None, volume_col="Volume", windows=list(S.WINDOWS), time_col=TIME, on_bad_prices="null"
+        df, "mktx", None, volume_col="Volume", windows=list(S.WINDOWS), time_col=TIME, on_bad_prices="drop"
     )
 
 
@@ -451,8 +451,8 @@ def run_all_features_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 def panel_features(panel: DataFrame, drop_warmup: bool = True) -> DataFrame:
     """Full feature matrix of an equity panel, one series per ticker.
 
-    Zero prices are reported and treated as missing, so only the rows whose
-    windows they touch are removed; other equities are unaffected.
+    Rows with a price that is not above 0 are reported and left out; other
+    equities are unaffected.
     """
     return build_all_features(
         panel,
@@ -466,7 +466,7 @@ def panel_features(panel: DataFrame, drop_warmup: bool = True) -> DataFrame:
         keys=["ticker"],
         time_col=TIME,
         event_cols=existing(panel, ["selic"]),
-        on_bad_prices="null",
+        on_bad_prices="drop",
         drop_warmup=drop_warmup,
     )
 

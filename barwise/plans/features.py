@@ -26,6 +26,7 @@ from barwise.functions.columns import (
     flag,
     log_ratio,
     order_window,
+    quote,
     require_columns,
     running,
     spread_by,
@@ -207,6 +208,18 @@ def null_bad_prices(df: DataFrame, prices: Sequence[str]) -> DataFrame:
     )
 
 
+def drop_bad_prices(df: DataFrame, prices: Sequence[str]) -> DataFrame:
+    """Report bad price values per column and leave out rows with a price that is not above 0.
+
+    Returns then reach over the gap, so a bad price costs its own row and not
+    every row whose windows would hold it.
+    """
+    for row in bad_price_counts(df, prices).collect():
+        if not row["passes"]:
+            log.warning("price column %r holds %d null or zero values; these rows are left out", row["series"], row["bad"])
+    return df.where(" and ".join(f"{quote(n)} > 0 and not isnan({quote(n)})" for n in prices))
+
+
 def build_all_features(
     df: DataFrame,
     target_price_col: str,
@@ -235,7 +248,9 @@ def build_all_features(
     A price column with a null, NaN or zero value stops the build with
     ``ValueError`` (``on_bad_prices="raise"``).  With ``"null"`` such values are
     logged and treated as missing, so the returns next to them are null and
-    the final filter removes the rows they affect; ``"ignore"`` skips the check.
+    the final filter removes the rows they affect; with ``"drop"`` rows with a
+    price that is not above 0 are left out before anything is computed;
+    ``"ignore"`` skips the check.
     ``drop_warmup=False`` keeps the incomplete rows, for reporting what the
     final filter would remove.
     """
@@ -251,6 +266,8 @@ def build_all_features(
         check_prices(df, prices)
     elif on_bad_prices == "null":
         df = null_bad_prices(df, prices)
+    elif on_bad_prices == "drop":
+        df = drop_bad_prices(df, prices)
     elif on_bad_prices != "ignore":
         raise ValueError(f"unknown on_bad_prices {on_bad_prices!r}")
 

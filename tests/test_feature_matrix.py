@@ -133,3 +133,13 @@ def test_incremental_update_of_a_panel(spark, scratch):
     got = extend_features(spark, frame(spark, full), path, build, lookback, "Date", ["ticker"]).toPandas()
     want = build(frame(spark, full)).toPandas()
     assert_frames_match(got[list(want.columns)], want)
+
+
+def test_a_bad_price_costs_one_row(spark):
+    days = pd.date_range("2024-01-01", periods=120)
+    rows = [(d.date(), 10.0 + i % 7, 20.0 + i % 5, 100 + i % 11) for i, d in enumerate(days)]
+    bad = [(d, 0.0 if i == 60 else a, None if i == 80 else -1.0 if i == 90 else b, v) for i, (d, a, b, v) in enumerate(rows)]
+    build = lambda data: build_all_features(
+        spark.createDataFrame(data, "Date date, a double, b double, Volume bigint"), "a", ["b"], volume_col="Volume", windows=[5, 22], lags=[1], on_bad_prices="drop"
+    )
+    assert build(rows).count() - build(bad).count() == 3
