@@ -215,6 +215,29 @@ def test_class_names_of_the_whole_page_hide_nothing():
     assert main_text(page, tree) == text
 
 
+def test_main_text_on_pages_with_misleading_containers():
+    tree = grow_tree(np.array(LABELLED, float)[:, :-1], np.array(LABELLED, float)[:, -1])
+    first, second, other = sentence(11, 60), sentence(12, 45), sentence(13, 200)
+    article = f"<h1>The title</h1><p>{first}</p><p>{second}</p>"
+    text = f"The title\n\n{first}\n\n{second}"
+    menu = "<ul><li><a href=a>Start</a></li><li><a href=b>Shop</a></li><li><a href=c>Help</a></li></ul>"
+    pages = {
+        "one form around the page": f"<form><nav>{menu}</nav><article>{article}</article><footer>Imprint</footer></form>",
+        "a form and no article element": f"<body><form><div id=nav>{menu}</div><div>{article}</div><div class=footer>{menu}</div></form>",
+        "an article inside a banner": f"<div class=banner><main>{article}</main></div>",
+        "no semantic tags": f"<div>{menu}</div><div>{article}</div><div>{menu}</div>",
+        "compound class names": f"<div class=sidebar-left><p>{other}</div><article>{article}</article><div class=cookie-bar>{second}</div>",
+        "wrapper named after what it has": f"<div class=has-sidebar><div>{article}</div></div>",
+        "comments longer than the article": f"<form><div>{article}</div><div class=comment-list><h1>Replies</h1><article>{other}</article></div></form>",
+        "a menu inside the article": f"<article>{article}{menu}</article>",
+    }
+    assert {name: main_text(html, tree) for name, html in pages.items()} == dict.fromkeys(pages, text)
+    linked = f"<article><p>{first}</p><h2><a href=x>A heading that is a link</a></h2><p>{second}</p></article>"
+    assert main_text(linked, tree) == f"{first}\n\nA heading that is a link\n\n{second}"
+    assert main_text(f"<div class=advert><p>{first}</div>", tree) == ""
+    assert main_text("<div>" * 50_000 + f"<p>{first}" + "</div>" * 50_000, tree) == first
+
+
 def test_missing_end_tags_cut_nothing_off():
     tree = grow_tree(np.array(LABELLED, float)[:, :-1], np.array(LABELLED, float)[:, -1])
     text = sentence(7, 60)
