@@ -19,9 +19,9 @@ from pyspark.sql import Window
 
 from barwise.sources.tables import read_table
 
-#: Sample of one language: so many documents at most, so many characters of each.
+#: Sample of one language: so many whole documents at most, and none more once they have so many characters.
 SAMPLE_DOCS = 150
-SAMPLE_CHARS = 1000
+SAMPLE_CHARS = 1_000_000
 #: Characters compressed at a time; longer blocks would learn from themselves instead of the dictionary.
 BLOCK = 1000
 #: Relative lead below which an answer counts as rejected.
@@ -32,21 +32,26 @@ _SEARCH = {"min_match": 3, "strategy": zstandard.STRATEGY_LAZY, "write_content_s
 
 
 def _plain(text: str) -> str:
-    """Distinct words in lower case, letters only: shouting, marks and repetition say nothing of a language."""
-    return " ".join(dict.fromkeys(_MARKS.sub("", text.lower()).split()))
+    """The words in lower case, letters only: shouting and marks say nothing of a language."""
+    return " ".join(_MARKS.sub("", text.lower()).split())
 
 
-def language_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str, bytes]:
-    """Dictionary content of each ``lang``: the documents of lowest hash, cut to ``SAMPLE_CHARS``.
+def language_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
+    """Dictionary content of each ``lang``: the whole texts of the documents of lowest hash.
 
-    At most ``sample_docs`` texts of each language reach the driver.  Hot
-    languages are thinned by hash first, so no task ranks all their rows.
+    Every text with a letter can be drawn, so every language with one is
+    learned.  At most ``sample_docs`` texts of a language reach the driver, and
+    none after those that reach ``sample_chars`` characters.  Hot languages are
+    thinned by hash first, so no task ranks all their rows.
     """
-    docs = docs.where("lang is not null and text is not null and length(text) >= 50").select("lang", "doc_id", "text")
+    docs = docs.where(r"lang is not null and text rlike r'\p{L}'").select("lang", "doc_id", "text")
     sizes = docs.groupBy("lang").count().withColumn("share", F.least(F.lit(1.0), 20.0 * sample_docs / F.col("count")))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30))
-    drawn = docs.select("lang", draw.alias("draw"), F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).join(F.broadcast(sizes), "lang").where(F.col("draw") < F.col("share") * (1 << 30))
-    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))).where(F.col("rank") <= sample_docs)
+    drawn = docs.select("lang", draw.alias("draw"), "text").join(F.broadcast(sizes), "lang").where(F.col("draw") < F.col("share") * (1 << 30))
+    in_order = Window.partitionBy("lang").orderBy("draw", "text")
+    ranked = drawn.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= sample_docs)
+    before = F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy("rank")) - F.length("text")
+    ranked = ranked.withColumn("before", before).where(F.col("before") < sample_chars)
     samples: dict[str, list[str]] = {}
     for row in ranked.orderBy("lang", "rank").select("lang", "text").collect():
         samples.setdefault(row.lang, []).append(row.text)
@@ -60,7 +65,7 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes], min_margin: fl
     grows with the lead over the second language; ``rejected`` marks leads
     below ``min_margin`` (ties included, which the first name in order wins).
     Null texts, texts without a letter, and all texts if there are no samples
-    give ``und`` with score 0.
+    give ``und`` with score 0.  Repeated rows each get their own answer.
     """
     languages = sorted(samples)
     shared = docs.sparkSession.sparkContext.broadcast(samples)

@@ -256,6 +256,16 @@ def test_models_on_held_out_documents(spark, data_root):
     assert {r.lang_pred for r in identify_language(odd, {"en": b"the"}).collect()} == {"und"}
 
 
+def test_every_labelled_text_can_be_learned(spark):
+    rows = [(1, "der Hund und die Katze", "de"), (2, "12 !?", "xx"), (3, None, "yy"), (4, "the dog", None), (5, "", "zz")]
+    rows += [(i, "the dog and the cat " * 500, "en") for i in range(6, 12)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    samples = language_samples(docs, sample_chars=15_000)
+    assert {lang: len(s) for lang, s in samples.items()} == {"de": 22, "en": 2 * 9_999 + 1}
+    found = {r.doc_id: r.lang_pred for r in identify_language(docs, samples).collect()}
+    assert found == {1: "de", 2: "und", 3: "und", 4: "en", 5: "und"} | dict.fromkeys(range(6, 12), "en")
+
+
 def test_section_tokens_sum_to_those_of_the_text(docs):
     import tiktoken
 
