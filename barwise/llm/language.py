@@ -64,6 +64,7 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes], min_margin: fl
     ``docs`` needs ``doc_id`` and ``text``.  ``score`` runs from 0 to 1 and
     grows with the lead over the second language; ``rejected`` marks leads
     below ``min_margin`` (ties included, which the first name in order wins).
+    Texts of a few words may be too short to compress and tie.
     Null texts, texts without a letter, and all texts if there are no samples
     give ``und`` with score 0.  Repeated rows each get their own answer.
     """

@@ -257,7 +257,7 @@ def test_models_on_held_out_documents(spark, data_root):
 
 
 def test_every_labelled_text_can_be_learned(spark):
-    rows = [(1, "der Hund und die Katze", "de"), (2, "12 !?", "xx"), (3, None, "yy"), (4, "the cat and the dog", None), (5, "", "zz")]
+    rows = [(1, "der Hund und die Katze", "de"), (2, "12 !?", "xx"), (3, None, "yy"), (4, "the cat and the dog and the cat and the dog and the cat", None), (5, "", "zz")]
     rows += [(i, "the dog and the cat " * 500, "en") for i in range(6, 12)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     samples = language_samples(docs, sample_chars=15_000)
