@@ -143,3 +143,12 @@ def test_a_bad_price_costs_one_row(spark):
         spark.createDataFrame(data, "Date date, a double, b double, Volume bigint"), "a", ["b"], volume_col="Volume", windows=[5, 22], lags=[1], on_bad_prices="drop"
     )
     assert build(rows).count() - build(bad).count() == 3
+
+
+def test_statistics_of_all_blocks_share_one_pass(spark):
+    pdf = random_walks(["petr4", "ibov"], n=300)
+    out = build_all_features(frame(spark, pdf), "petr4", ["ibov"], volume_col="Volume", vix_col="vix",
+                             econ_ind=["selic"], windows=[5, 22], lags=[1])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # Every window copies all rows; only what looks back a fixed number of rows may need one.
+    assert plan.count("- Window ") <= 4
