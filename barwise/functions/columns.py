@@ -109,6 +109,11 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     return df.where(" AND ".join(conds)) if conds else df
 
 
+def clustered(df: DataFrame, key: str, *then: str) -> DataFrame:
+    """Rows of a key in one partition, sorted by the key and ``then``: the layout of stored tables."""
+    return spread_by(df, [key]).sortWithinPartitions(c(key), *[c(n) for n in then])
+
+
 def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash-partition by the series keys into ``spark.sql.shuffle.partitions`` parts.
 

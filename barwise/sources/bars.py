@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from barwise.functions.columns import normalize_ticker, null_if_nan, spread_by
+from barwise.functions.columns import normalize_ticker, null_if_nan, clustered
 
 PRICE_COLUMNS = ("open", "high", "low", "close", "adj_close")
 
@@ -107,20 +107,16 @@ def current_weekly_bars(bars_raw: DataFrame, bar_fetches: DataFrame) -> DataFram
 
 
 def write_bar_table(bars: DataFrame, path: str) -> None:
-    """Overwrite a bar table at ``path``, one folder per ticker.
+    """Overwrite a bar table at ``path``, clustered by ticker and sorted within files.
 
-    The content is a pure function of the input, so a rerun over the same
+    The number of files doesn't grow with the number of tickers.  The content is a pure function of the input, so a rerun over the same
     input rewrites identical rows.
     """
-    clustered = spread_by(bars.select(*BAR_COLUMNS), ["ticker"])
-    clustered.write.mode("overwrite").partitionBy("ticker").parquet(path)
+    clustered(bars.select(*BAR_COLUMNS), "ticker", "date").write.mode("overwrite").parquet(path)
 
 
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a bar table written by :func:`write_bar_table` with its fixed schema.
-
-    The explicit schema keeps ticker folders such as ``1234`` typed as text.
-    """
+    """Read a bar table written by :func:`write_bar_table` with its fixed schema."""
     return spark.read.schema(BAR_SCHEMA).parquet(path).select(*BAR_COLUMNS)
 
 
@@ -154,7 +150,7 @@ def append_first_wins(spark: SparkSession, bars: DataFrame, store_path: str) ->
     new_rows = first.select(*BAR_COLUMNS).checkpoint(eager=True)
     added = new_rows.count()
     if added:
-        spread_by(new_rows, ["ticker"]).write.mode("append").partitionBy("ticker").parquet(store_path)
+        clustered(new_rows, "ticker", "date").write.mode("append").parquet(store_path)
     return added
 
 
@@ -208,8 +204,8 @@ def scan_tickers(
     """Current bars of the requested tickers with ``start <= date < end``.
 
     Missing bounds take the default history range.  The ticker filter is an
-    ``IN`` list on the partition column, so a stored table is pruned to the
-    requested folders.
+    ``IN`` list on the column a stored table is sorted by, so other parts of
+    its files are skipped.
     """
     wanted = normalize_requested(tickers)
     start = start or DEFAULT_START

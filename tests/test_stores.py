@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barwise.plans import inputs
 from barwise.sources.bar_files import ingest_bar_files
-from barwise.sources.bars import append_first_wins, current_bars, read_bar_table, resolve_bars, usable_bars
+from barwise.sources.bars import append_first_wins, current_bars, read_bar_table, resolve_bars, usable_bars, write_bar_table
 from barwise.streaming.bar_store import read_store, start_bar_store
 
 from helpers import assert_frames_match
@@ -159,3 +159,10 @@ def test_single_datasets_resolve_only_their_own_bars(spark, scratch):
     whole = inputs.daily_bars(spark, scratch)
     assert whole.where("ticker != 'ABC'").count()
     assert_frames_match(some.toPandas(), whole.where("ticker = 'ABC'").select(*some.columns).toPandas())
+
+
+def test_bar_tables_have_no_folder_per_ticker(spark, scratch):
+    raw, fetches = sample(spark)
+    write_bar_table(current_bars(raw, fetches), f"{scratch}/bars")
+    assert not [e.name for e in os.scandir(f"{scratch}/bars") if e.is_dir()]
+    assert sorted(r[0] for r in read_bar_table(spark, f"{scratch}/bars").select("ticker").distinct().collect()) == ["ABC", "XYZ"]
