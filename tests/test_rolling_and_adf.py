@@ -135,3 +135,8 @@ def test_streamed_quantiles_match_percentile_frames(spark):
         assert np.nanmax(np.abs(g - e)) < 1e-12, name
     single = add_rolling_quantiles(df.where(F.col("k") == "a"), {"q": ("x", 0.5)}, [], "d", 50, 40)
     assert single.count() == 700
+
+
+def test_mean_of_cancelling_values_is_no_negative_zero():
+    found = R.Roll.compute({"x": np.array([-0.1, -0.2, 0.3])}, [R.mean("x", 3, "m")])["m"]
+    assert found[2] == 0 and not np.signbit(found[2])
