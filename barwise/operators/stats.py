@@ -1,26 +1,24 @@
 """Summaries and statistical tests over series: price guard, ranges, ADF test.
 
-The augmented Dickey-Fuller test runs as a Spark job.  Series are unpivoted
-to long form and hash-partitioned by series, lagged differences come from
-window functions, and the normal equations of every candidate lag order are
-accumulated per Arrow batch with one matrix product (``mapInPandas``).  Rows that only the refit uses (the first ``maxlag``
-observations) are summed in their own small buckets, so each series reduces
-to at most ``maxlag + 1`` rows of cross-product sums.  Only that reduced
-table reaches Python, where a tiny linear system per lag order is solved and
-the MacKinnon p-value applied; no series is ever collected whole.
+The augmented Dickey-Fuller test runs as a Spark job.  Series are unpivoted to
+long form, and Spark brings the values of a series together in time order.
+Python then passes over them once: it forms the lagged differences of a batch
+of rows, adds up their products, and solves a series when its last row is in.
+Only the sums and the last few values are held between batches, so series may
+be of any length; nothing but the result leaves the pass.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import c, quote, require_columns, spread_by
+from barwise.functions.columns import c, order_window, quote, require_columns, spread_by
 
 # MacKinnon (1994) approximate p-value of the constant-only ADF statistic
 # (one series): bounds, switch point and the small-p / large-p polynomials
@@ -156,10 +154,6 @@ def adf_maxlag(n: int) -> int:
     return min(math.ceil(12.0 * (n / 100.0) ** 0.25), n // 2 - 2)
 
 
-def _maxlag_col(n: Column) -> Column:
-    return F.least(F.ceil(F.lit(12.0) * F.pow(n / F.lit(100.0), F.lit(0.25))), F.floor(n / 2) - 2).cast("int")
-
-
 def adf_pvalue(stat: float) -> float:
     """MacKinnon approximate p-value for the constant-only test."""
     if stat > ADF_TAU_MAX:
@@ -171,63 +165,81 @@ def adf_pvalue(stat: float) -> float:
     return 0.5 * math.erfc(-z / math.sqrt(2.0))
 
 
-def _solve_series(sums: list[np.ndarray], buckets: list[int], n: int, maxlag: int, size: int):
-    """Lag choice by AIC on the common sample, then the refit and its t-ratio."""
-    tri = np.triu_indices(size)
-
-    def full(vec: np.ndarray) -> np.ndarray:
-        m = np.zeros((size, size))
-        m[tri] = vec
-        return m + np.triu(m, 1).T
-
-    mats = {b: full(np.asarray(v, dtype=float)) for b, v in zip(buckets, sums)}
-    # A unit diagonal makes the rank test and the solve independent of the series' unit.
-    norm = np.sqrt(np.diag(sum(mats.values()))) if mats else np.ones(size)
-    norm[~(norm > 0)] = 1.0
-    mats = {b: m / np.outer(norm, norm) for b, m in mats.items()}
-    y = size - 1
-    m_obs = n - 1 - maxlag
-    if maxlag < 0 or m_obs <= 0 or -1 not in mats:
-        return None, None
-    common = mats[-1]
-
-    def fit(mat: np.ndarray, p: int):
-        cols = list(range(p + 2))
-        xtx = mat[np.ix_(cols, cols)]
-        xty = mat[cols, y]
-        if not np.all(np.isfinite(xtx)) or np.linalg.matrix_rank(xtx) < len(cols):
-            return None
-        beta = np.linalg.solve(xtx, xty)
-        ssr = float(mat[y, y] - beta @ xty)
-        return beta, max(ssr, 0.0), xtx
-
-    best_p, best_ic = None, None
-    for p in range(maxlag + 1):
-        res = fit(common, p)
-        if res is None:
-            continue
-        ssr = res[1]
-        ic = m_obs * (math.log(ssr / m_obs) if ssr > 0 else -math.inf) + 2 * (p + 2)
-        if best_ic is None or ic < best_ic:
-            best_p, best_ic = p, ic
-    if best_p is None:
-        return None, None
-    refit = common.copy()
-    for b, mat in mats.items():
-        if b != -1 and b >= best_p + 1:
-            refit = refit + mat
-    res = fit(refit, best_p)
-    if res is None:
-        return best_p, None
-    beta, ssr, xtx = res
-    dof = (n - 1 - best_p) - (best_p + 2)
-    if dof <= 0 or ssr <= EXACT_FIT * refit[y, y]:
-        return best_p, None
-    cov = np.linalg.inv(xtx) * (ssr / dof)
-    var = cov[1, 1]
-    if not var > 0:
-        return best_p, None
-    return best_p, float(beta[1] / math.sqrt(var))
+class LaggedSums:
+    """Sums behind the test regressions of one series of ``n`` values, fed in time order.
+
+    The regressors of a row are a constant, the level before it and the lagged
+    differences; its own difference comes last.  The first ``maxlag`` rows, which
+    only some regressions use, are kept apart.
+    """
+
+    def __init__(self, n: int):
+        self.n, self.maxlag = n, adf_maxlag(n)
+        self.lags = max(self.maxlag, 0)
+        self.common = np.zeros((self.lags + 3, self.lags + 3))
+        self.early = np.zeros((0, self.lags + 3))
+        self.past, self.rows = np.zeros(0), 0
+
+    def add(self, values: np.ndarray) -> None:
+        """Add the next values of the series."""
+        level = np.concatenate([self.past, values])
+        difference = np.concatenate([np.zeros(self.lags + 1), np.diff(level)])
+        at = np.arange(max(len(self.past), 1), len(level))  # the first value has no difference
+        if len(at):
+            recent = np.lib.stride_tricks.sliding_window_view(difference, self.lags + 1)[at]
+            inputs = np.column_stack([np.ones(len(at)), level[at - 1], recent[:, -2::-1] if self.lags else recent[:, :0], recent[:, -1]])
+            early = self.rows + at - len(self.past) <= self.maxlag
+            self.early = np.concatenate([self.early, inputs[early]])
+            self.common += inputs[~early].T @ inputs[~early]
+        self.past, self.rows = level[-(self.lags + 1) :], self.rows + len(values)
+
+    def solve(self) -> tuple[int | None, float | None]:
+        """Lag choice by AIC on the common sample, then the refit and its t-ratio."""
+        used = self.n - 1 - self.maxlag
+        if self.maxlag < 0 or used <= 0:
+            return None, None
+        # A unit diagonal makes the rank test and the solve independent of the series' unit.
+        norm = np.sqrt(np.diag(self.common) + (self.early**2).sum(axis=0))
+        norm[~(norm > 0)] = 1.0
+        common, early = self.common / np.outer(norm, norm), self.early / norm
+        best, best_ic = None, None
+        for p, left in enumerate(_residuals(common)):
+            if left is None:
+                continue
+            ic = used * (math.log(left / used) if left > 0 else -math.inf) + 2 * (p + 2)
+            if best_ic is None or ic < best_ic:
+                best, best_ic = p, ic
+        if best is None:
+            return None, None
+        refit, k = common + early[best:].T @ early[best:], best + 2
+        products = refit[:k, :k]
+        if not _independent(products):
+            return best, None
+        beta = np.linalg.solve(products, refit[:k, -1])
+        left = max(float(refit[-1, -1] - beta @ refit[:k, -1]), 0.0)
+        free = (self.n - 1 - best) - k
+        if free <= 0 or left <= EXACT_FIT * refit[-1, -1]:
+            return best, None
+        variance = np.linalg.inv(products)[1, 1] * (left / free)
+        return best, float(beta[1] / math.sqrt(variance)) if variance > 0 else None
+
+
+def _independent(products: np.ndarray) -> bool:
+    """Whether the regressors behind a matrix of products do not depend on each other."""
+    return bool(np.all(np.isfinite(products))) and np.linalg.matrix_rank(products, hermitian=True) == len(products)
+
+
+def _residuals(sums: np.ndarray) -> list[float | None]:
+    """Residual sums of squares with 0, 1, ... lagged differences; None for dependent regressors."""
+    products, with_value, total = sums[:-1, :-1], sums[:-1, -1], sums[-1, -1]
+    if _independent(products):  # then every smaller set is independent too, and one factor serves all
+        explained = np.linalg.solve(np.linalg.cholesky(products), with_value) ** 2
+        return list(np.maximum(total - np.cumsum(explained)[1:], 0.0))
+    found = []
+    for k in range(2, len(products) + 1):
+        few = products[:k, :k]
+        found.append(max(float(total - with_value[:k] @ np.linalg.solve(few, with_value[:k])), 0.0) if _independent(few) else None)
+    return found
 
 
 def adf_test(
@@ -248,76 +260,41 @@ def adf_test(
     data = spread_by(df, group).where(F.col(value_col).isNotNull() & ~F.isnan(value_col)).select(
         *[c(k) for k in group], c(time_col).alias("__t"), F.col(value_col).cast("double").alias("__y")
     )
-    # The widest design needs the longest series: one grouped count, no sort.
-    top = data.groupBy(*[c(k) for k in group]).count().agg(F.max("count")).first()[0]
-    whole = Window.partitionBy(*[c(k) for k in group])
-    data = data.select(
-        "*",
+    order = order_window(group, "__t")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = data.select(
+        *[c(k).alias(f"__k{i}") for i, k in enumerate(group)],
+        F.row_number().over(order).alias("__row"),
         F.count(F.lit(1)).over(whole).alias("__n"),
         (F.col("__y") - F.avg("__y").over(whole)).alias("__yc"),
     )
-    if top is None:
-        top = 0
-    lag_bound = max(adf_maxlag(int(top)), 0)
-    size = lag_bound + 3  # constant, level, lagged differences, difference
-
-    order = whole.orderBy("__t")
-    dy = F.col("__yc") - F.lag("__yc", 1).over(order)
-    stage = data.select(
-        *[c(k) for k in group],
-        "__n",
-        (F.row_number().over(order) - 1).alias("__row"),
-        F.lag("__yc", 1).over(order).alias("__z1"),
-        dy.alias("__dy"),
-    )
-    lagged = stage.select(
-        "*",
-        *[F.lag("__dy", i).over(whole.orderBy("__row")).alias(f"__z{i + 1}") for i in range(1, lag_bound + 1)],
-    )
-    zcols = [f"__z{i}" for i in range(1, lag_bound + 2)] + ["__dy"]
-    maxlag = _maxlag_col(F.col("__n"))
-    bucket = F.when(F.col("__row") > maxlag, F.lit(-1)).otherwise(F.col("__row"))
-    stage = lagged.where(F.col("__row") >= 1).select(
-        *[c(k).alias(f"__k{i}") for i, k in enumerate(group)], "__n", bucket.alias("bucket"), *zcols
-    )
-    key_fields = [f for f in df.schema.fields if f.name in group]
-    key_types = {f.name: f.dataType.simpleString() for f in key_fields}
     knames = [f"__k{i}" for i in range(len(group))]
-    partial_schema = ", ".join(
-        [f"{k} {key_types[g]}" for k, g in zip(knames, group)] + ["bucket int", "n bigint", "sums array<double>"]
-    )
-    tri = np.triu_indices(size)
-
-    def partial_sums(batches):
-        # Cross products of [1, level, lagged differences, difference] per series and bucket.
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            z = np.column_stack([np.ones(len(pdf)), pdf[zcols].to_numpy(dtype=float)])
-            z = np.nan_to_num(z, nan=0.0)
-            out = []
-            for key, idx in pdf.groupby(knames + ["bucket"], sort=False).indices.items():
-                block = z[idx]
-                out.append((*key, int(pdf["__n"].iloc[idx[0]]), (block.T @ block)[tri].tolist()))
-            yield pd.DataFrame(out, columns=[*knames, "bucket", "n", "sums"])
-
-    reduced = stage.mapInPandas(partial_sums, partial_schema).select(
-        *[F.col(k).alias(g) for k, g in zip(knames, group)], "bucket", "n", "sums"
-    )
-    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
-    schema = f"{key_ddl}, n bigint, used_lag int, statistic double, p_value double"
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = int(pdf["n"].iloc[0])
-        merged = {}
-        for b, v in zip(pdf["bucket"], pdf["sums"]):
-            merged[int(b)] = merged.get(int(b), 0.0) + np.asarray(v, dtype=float)
-        p, stat = _solve_series(list(merged.values()), list(merged.keys()), n, adf_maxlag(n), size)
-        row = {k: pdf[k].iloc[0] for k in group}
-        row.update(n=n, used_lag=p, statistic=stat, p_value=None if stat is None else adf_pvalue(stat))
-        return pd.DataFrame([row])
-
-    solved = reduced.groupBy(*[c(k) for k in group]).applyInPandas(solve, schema)
+    results = ["n", "used_lag", "statistic", "p_value"]
+
+    def test(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One row per series; a batch may end within a series."""
+        key, sums = None, None
+
+        def result() -> tuple:
+            lag, statistic = sums.solve()
+            return (*key, sums.n, lag, statistic, None if statistic is None else adf_pvalue(statistic))
+
+        for batch in batches:
+            found = []
+            values, starts = batch["__yc"].to_numpy(float), np.flatnonzero(batch["__row"].to_numpy() == 1)
+            if sums is not None:
+                sums.add(values[: starts[0] if len(starts) else len(values)])
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                if sums is not None:
+                    found.append(result())
+                key, sums = tuple(batch[knames].iloc[start]), LaggedSums(int(batch["__n"].iloc[start]))
+                sums.add(values[start:end])
+            yield pd.DataFrame(found, columns=[*knames, *results])
+        if sums is not None:
+            yield pd.DataFrame([result()], columns=[*knames, *results])
+
+    key_ddl = ", ".join(f"{k} {df.schema[g].dataType.simpleString()}" for k, g in zip(knames, group))
+    solved = rows.mapInPandas(test, f"{key_ddl}, n bigint, used_lag int, statistic double, p_value double").toDF(*group, *results)
     out = solved.select(
         *[c(k) for k in group],
         "n",

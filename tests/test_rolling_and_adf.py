@@ -106,6 +106,27 @@ def test_adf_matches_direct_fit(spark):
     assert out["tiny"]["statistic"] is None
 
 
+def test_adf_passes_once_over_series_of_any_length(spark):
+    rng = np.random.default_rng(5)
+    series = {name: rng.normal(0, 1, n).cumsum() for name, n in (("a", 500), ("b", 90), ("c", 7), ("d", 400))}
+    rows = [(name, START + dt.timedelta(days=i), float(v)) for name, y in series.items() for i, v in enumerate(y)]
+    df = spark.createDataFrame(rows, "s string, d date, v double").repartition(3)
+    # Small Arrow batches, so that series begin and end within them and reach over several.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "11")
+    try:
+        tested = adf_test(df, [], "s", "d", "v")
+        out = {r["s"]: r for r in tested.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {name: r["n"] for name, r in out.items()} == {name: len(y) for name, y in series.items()}
+    for name in ("a", "b", "d"):
+        p, t = direct_adf(series[name])
+        assert out[name]["used_lag"] == p and abs(out[name]["statistic"] - t) < 1e-8
+    # Rows don't carry a copy of each lagged value, and sums don't move between tasks.
+    plan = tested._jdf.queryExecution().executedPlan().toString()
+    assert "lag(" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
 def test_mackinnon_critical_levels():
     for t, p in ((-3.43, 0.0100), (-2.86, 0.0502), (-2.57, 0.0994)):
         assert abs(adf_pvalue(t) - p) < 5e-4
