@@ -109,9 +109,9 @@ def warmup_report(df: DataFrame, time_col: str = "Date", keys: Sequence[str] = (
     alone removes them), and the series' ``rows`` and ``kept_rows`` (rows
     without any missing value).
 
-    One scan and one grouped aggregation: every partition reduces to one row
-    per series before the shuffle, so a hot series costs no more than a cold
-    one; only that small row per series is then unpivoted with ``stack``.
+    Rows of a series that miss the same columns are counted together first.
+    There are few such patterns, so the many counts per column add up little;
+    only the one row per series is then unpivoted with ``stack``.
     """
     keys = list(keys)
     require_columns(df, [time_col, *keys])
@@ -126,18 +126,20 @@ def warmup_report(df: DataFrame, time_col: str = "Date", keys: Sequence[str] = (
             return f"({q} IS NULL OR isnan({q}))"
         return f"({q} IS NULL)"
 
-    flags = [f"CAST({missing(n)} AS INT) AS __m{i}" for i, n in enumerate(feats)]
-    marked = df.selectExpr(*[quote(k) for k in keys], f"{quote(time_col)} AS __t", *flags)
-    marked = marked.selectExpr("*", " + ".join(f"__m{i}" for i in range(len(feats))) + " AS __n")
-    aggs = [F.count(F.lit(1)).alias("rows"), F.sum((F.col("__n") == 0).cast("long")).alias("kept_rows")]
+    pattern = f"array({', '.join(missing(n) for n in feats)}) AS __missing"
+    marked = df.selectExpr(*[quote(k) for k in keys], f"{quote(time_col)} AS __t", pattern)
+    alike = marked.groupBy(*[c(k) for k in keys], "__missing").agg(F.count(F.lit(1)).alias("__rows"), F.min("__t").alias("__t"))
+    alike = alike.selectExpr("*", "size(array_remove(__missing, false)) AS __n")
+    total = lambda condition: F.sum(F.when(condition, F.col("__rows")).otherwise(0))
+    aggs = [F.coalesce(F.sum("__rows"), F.lit(0)).alias("rows"), total(F.col("__n") == 0).alias("kept_rows")]
     for i in range(len(feats)):
-        m = F.col(f"__m{i}")
+        m = F.col("__missing")[i]
         aggs += [
-            F.min(F.when(m == 0, F.col("__t"))).alias(f"__f{i}"),
-            F.sum(m.cast("long")).alias(f"__s{i}"),
-            F.sum(((m == 1) & (F.col("__n") == 1)).cast("long")).alias(f"__o{i}"),
+            F.min(F.when(~m, F.col("__t"))).alias(f"__f{i}"),
+            total(m).alias(f"__s{i}"),
+            total(m & (F.col("__n") == 1)).alias(f"__o{i}"),
         ]
-    per_series = marked.groupBy(*[c(k) for k in keys]).agg(*aggs)
+    per_series = alike.groupBy(*[c(k) for k in keys]).agg(*aggs)
     triples = ", ".join(
         f"{i + 1}, {_sql_text(n)}, __f{i}, __s{i}, __o{i}" for i, n in enumerate(feats)
     )

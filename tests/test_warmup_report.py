@@ -115,3 +115,12 @@ def test_panel_report_keeps_what_the_panel_matrix_keeps(spark, data_root):
     kept = kept[kept > 0]
     assert kept.sort_index().to_dict() == matrix.set_index("ticker")["count"].sort_index().to_dict()
     assert (report.groupby("ticker").size() == report["position"].max()).all()
+
+
+def test_rows_that_miss_the_same_columns_are_counted_together_first(spark):
+    # 3,000 rows with two patterns of missing columns: the counts per column see two rows.
+    df = spark.range(0, 3000, 1, 2).selectExpr("id AS t", "IF(id < 20, NULL, id) AS late", "1.5D AS full")
+    report = warmup_report(df, "t")
+    assert {r.feature: tuple(r)[2:] for r in report.collect()} == {"late": (20, 20, 20, 3000, 2980), "full": (0, 0, 0, 3000, 2980)}
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate [__missing") > plan.index("Aggregate [")
