@@ -10,6 +10,7 @@ import pytest
 
 from barwise.operators.forecast_errors import compare_forecasts
 from barwise.operators.rank_correlation import rank_relevance
+from barwise.operators.statistics import add_next
 from barwise.plans.price_splicing import spliced_prices
 
 DELIVERIES = "ticker string, fetch_id bigint, fetched_at timestamp_ntz, date date, adj_close double"
@@ -78,6 +79,19 @@ def test_one_date_has_no_deviation(spark):
     assert tuple(rank_relevance(df, "day", ["x"], "next").first()) == ("x", 1, 1.0, None, None)
 
 
+def test_next_values_cross_batches_and_end_with_their_series(spark):
+    rows = [(None, 1, 1.5), (None, 2, None), ("a", 1, 3.0), ("a", 2, 4.0), ("a", 3, 5.0), ("b", 1, 6.0)]
+    df = spark.createDataFrame(rows, "`k.1` string, day int, x double").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        found = [tuple(r) for r in add_next(df, ["k.1"], "x", "next").collect()]
+        ends = [r.next for r in add_next(df, [], "day", "next").collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == [(*r, after) for r, after in zip(rows, [None, None, 4.0, 5.0, None, None], strict=True)]
+    assert ends == [2, 1, 2, 3, 1, None]
+
+
 def test_compared_forecasts(spark):
     rows = [("k", 1.0, 1.0, -1.0, 0.0), ("k", -2.0, 2.0, -2.0, 0.0), ("k", 0.0, 0.0, 0.0, 0.0), ("k", 5.0, None, 5.0, 0.0), ("flat", 0.0, 0.0, 0.0, 0.0), ("none", None, 1.0, 1.0, 0.0)]
     df = spark.createDataFrame(rows, "k string, y double, up double, down double, zero double")
