@@ -261,10 +261,11 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     groups = _grouped(docs, width, percent)
     group = F.coalesce("component", F.xxhash64("doc_id", "text_hash"))
-    kept = groups.groupBy(group.alias("component")).agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select(F.col("k.doc_id").alias("_id"), F.col("k.text_hash").alias("_hash")).distinct()
-    rows = docs.withColumn("_own_text_hash", F.xxhash64("text"))
-    same = rows["doc_id"].eqNullSafe(kept["_id"]) & (rows["_own_text_hash"] == kept["_hash"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_own_text_hash"]).drop("_own_text_hash")
+    kept = groups.groupBy(group.alias("component")).agg(F.min(F.struct("doc_id", "text_hash")).alias("k"))
+    # Join and removal of repeats share these keys, none of them null, so that whole texts are shuffled once.
+    own = {"_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), "_no_id": F.col("doc_id").isNull(), "_hash": F.xxhash64("text")}
+    kept = kept.select("k.doc_id", "k.text_hash").select(own["_id"].alias("_id"), own["_no_id"].alias("_no_id"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.withColumns(own).join(kept, list(own), "left_semi").dropDuplicates(list(own)).select(*[docs[n] for n in docs.columns])
 
 
 def run_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
