@@ -7,11 +7,16 @@ an unquoted dot as field access, so every reference goes through :func:`c`.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Bytes of Parquet files behind one part of a shuffle: some 400,000 daily rows.
+BYTES_OF_PART = 8_000_000
+
 
 def quote(name: str) -> str:
     """Backtick-quote a column name so dots and symbols are taken literally."""
@@ -114,14 +119,26 @@ def clustered(df: DataFrame, key: str, *then: str) -> DataFrame:
     return spread_by(df, [key]).sortWithinPartitions(c(key), *[c(n) for n in then])
 
 
-def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition by the series keys into ``spark.sql.shuffle.partitions`` parts.
+def part_count(df: DataFrame) -> int:
+    """Parts into which to spread ``df``: ``spark.sql.shuffle.partitions``, or more if it reads large files.
+
+    Then the rows of a part can be sorted in memory however large the tables are.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = [unquote(f) for f in df.inputFiles()]
+    if not files:
+        return least
+    size = df.sparkSession.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]
+    return max(least, math.ceil(size / BYTES_OF_PART))
+
+
+def spread_by(df: DataFrame, keys: Sequence[str], parts: int | None = None) -> DataFrame:
+    """Hash-partition by the series keys into ``parts``, by default :func:`part_count`.
 
     Window operators need exactly this clustering, so no exchange is added;
-    the explicit count only stops adaptive execution from merging a small but
+    the explicit count also stops adaptive execution from merging a small but
     compute-heavy window stage into one or two tasks.
     """
     if not keys:
         return df
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *[c(k) for k in keys])
+    return df.repartition(parts or part_count(df), *[c(k) for k in keys])
