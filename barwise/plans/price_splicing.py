@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import log_ratio, order_window, running
+from barwise.functions.columns import log_ratio, order_window, part_count, running, spread_by
 from barwise.plans.bar_jobs import CURRENT_BARS_CTE
 from barwise.plans.inputs import usable_daily
 
@@ -53,19 +53,21 @@ def spliced_prices(deliveries: DataFrame) -> DataFrame:
     begins, whose prices cannot be compared with those before.
 
     Deliveries are spread by ticker and fetch, so a ticker with many of them
-    is shared by many tasks; only one row per date is ordered by ticker.
+    is shared by many tasks; only one row per date is ordered by ticker.  The
+    number of parts grows with the deliveries, so that each fits in memory.
     """
-    delivery = ["ticker", "fetch_id"]
-    usable = deliveries.where("adj_close > 0 and adj_close < double('infinity')").repartition(*delivery)
+    delivery, parts = ["ticker", "fetch_id"], part_count(deliveries)
+    usable = spread_by(deliveries.where("adj_close > 0 and adj_close < double('infinity')"), delivery, parts)
     prices = usable.groupBy(*delivery, "date").agg(F.max("fetched_at").alias("fetched_at"), F.max("adj_close").alias("adj_close"))
     by_date = order_window(delivery, "date")
     before = F.lag("date").over(by_date)
     steps = prices.withColumns({"before": before, "step": log_ratio(F.col("adj_close"), F.lag("adj_close").over(by_date))})
     # A delivery that holds the ticker's date before has the largest ``before`` of all.
-    best = steps.groupBy("ticker", "date").agg(
+    best = spread_by(steps, ["ticker", "date"], parts).groupBy("ticker", "date").agg(
         F.max(F.struct("fetched_at", "fetch_id", "adj_close")).alias("latest"),
         F.max(F.when(F.col("before").isNotNull(), F.struct("before", "fetched_at", "fetch_id", "step"))).alias("best"),
     )
+    best = spread_by(best, ["ticker"], parts)
     same = F.col("best.before") == F.lag("date").over(order_window(["ticker"], "date"))
     returns = best.select("ticker", "date", F.col("latest.adj_close").alias("latest"), F.when(same, F.col("best.step")).alias("log_return"))
     breaks = F.sum(F.col("log_return").isNull().cast("int")).over(running(["ticker"], "date"))

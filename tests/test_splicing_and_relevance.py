@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pytest
 
+from barwise.functions import columns
 from barwise.operators.forecast_errors import compare_forecasts
 from barwise.operators.rank_correlation import rank_relevance
 from barwise.operators.statistics import add_next
@@ -101,3 +102,12 @@ def test_compared_forecasts(spark):
     assert found[("k", "zero")] == (3, pytest.approx(math.sqrt(5 / 3)), 1.0, 0.0, False)
     assert {m: found[("flat", m)] for m in ("up", "down", "zero")} == {m: (1, 0.0, 0.0, None, m == "down") for m in ("up", "down", "zero")}
     assert len(found) == 6
+
+
+def test_splicing_spreads_large_deliveries_into_more_parts(spark, scratch, monkeypatch):
+    rows = delivered({f: {d: 10.0 + d for d in range(1, 29)} for f in range(1, 20)})
+    spark.createDataFrame(rows, DELIVERIES).write.parquet(f"{scratch}/deliveries")
+    monkeypatch.setattr(columns, "BYTES_OF_PART", 100)
+    found = spliced_prices(spark.read.parquet(f"{scratch}/deliveries"))
+    assert found.count() == 28
+    assert found.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
