@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from barwise.functions.columns import spread_by
 from barwise.sources.bars import BAR_COLUMNS, BAR_SCHEMA, usable_bars
 
 RAW_BAR_SCHEMA = T.StructType(
@@ -42,7 +43,8 @@ STORE_COLUMNS = tuple(f.name for f in STORE_SCHEMA.fields)
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The maintained table with the current-bar columns: the latest delivery over all stored batches."""
-    return _latest_with_time(_stored(spark, store_path)).select(*BAR_COLUMNS)
+    # Spread by ticker and date, so that no task reads or sorts more as the store grows.
+    return _latest_with_time(spread_by(_stored(spark, store_path), ["ticker", "date"])).select(*BAR_COLUMNS)
 
 
 def _stored(spark: SparkSession, store_path: str) -> DataFrame:
